@@ -21,13 +21,9 @@ def read_sheet_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -
     so every other line keeps its position in the file.
     """
     base = folder.rstrip("/")
-    raw = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", pattern)
-        .text(base)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    )
+    raw = spark.read.text(
+        base, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern
+    ).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     # File paths come back as URIs; keep the part below the folder.
     rel = F.regexp_extract(
         F.col("path"), r"^(?:file:)?/*" + re.escape(base.lstrip("/")) + r"/(.*)$", 1
