@@ -259,3 +259,7 @@ def run_season_team_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return validation_report(_results(spark, folder))
+
+
+def run_half_time_table(spark: SparkSession, folder: str) -> DataFrame:
+    return half_time_table(_results(spark, folder))

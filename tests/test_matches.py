@@ -62,3 +62,17 @@ def test_one_sided_team_counts_both_sides(spark):
     assert cs == {"x": 2, "y": 1}
     fpc = {r.team: r.fouls_per_card for r in M.team_fouls_per_card(df).collect()}
     assert fpc["y"] is None and fpc["z"] is None and fpc["x"] == 1.0
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_full_half_time_table(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    got = M.half_time_table(read_table(spark, folder, "match_results"))
+    assert_same_rows(got, duck_rows(folder, oracle("half_time_table")))
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_current_matches(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    got = M.current_matches(read_table(spark, folder, "match_results"))
+    assert_same_rows(got, duck_rows(folder, oracle("current_match_results")))
