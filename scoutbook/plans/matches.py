@@ -34,8 +34,23 @@ RULES = ["missing_score", "negative_count", "on_target_above_shots", "bad_half_t
 LATE_AFTER_DAYS = 7
 
 
-def current_matches(results: DataFrame) -> DataFrame:
-    """The latest version of every match (greatest ``received_at``)."""
+#: Columns the team tables read; the rest of a row is never carried.
+SIDE_COLUMNS = [
+    "match_id", "league", "season", "match_date", "home_team", "away_team", "half_time_result",
+    *COUNT_COLUMNS, "received_at",
+]
+
+
+def current_matches(results: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The latest version of every match (greatest ``received_at``).
+
+    ``columns`` limits the carried columns (``match_id`` and ``received_at``
+    are always kept): pruning before the deduplication keeps unused columns
+    out of the scan and the shuffle.
+    """
+    if columns is not None:
+        keep = ["match_id", *[c for c in columns if c not in ("match_id", "received_at")], "received_at"]
+        results = results.select(*keep)
     return latest_by(results, ["match_id"], "received_at")
 
 
@@ -85,7 +100,7 @@ def side_rows(matches: DataFrame) -> DataFrame:
 
 def team_match_facts(results: DataFrame) -> DataFrame:
     """One row per current match and side."""
-    return side_rows(current_matches(results)).select(
+    return side_rows(current_matches(results, SIDE_COLUMNS)).select(
         "match_id", "side", "league", "season", "match_date", "team", "opponent",
         "goals_for", "goals_against", "shots", "on_target", "fouls", "yellows", "reds", "ht_points",
     )
@@ -117,7 +132,7 @@ def _accuracy(on_target: str, shots: str) -> Column:
 
 def team_shot_accuracy(results: DataFrame) -> DataFrame:
     """100 × shots on target / shots per team season, home and away apart."""
-    agg = _team_aggregates(side_rows(current_matches(results)))
+    agg = _team_aggregates(side_rows(current_matches(results, SIDE_COLUMNS)))
     return agg.select(
         *TEAM_KEY,
         _accuracy("home_on_target", "home_shots").alias("home_accuracy"),
@@ -127,33 +142,33 @@ def team_shot_accuracy(results: DataFrame) -> DataFrame:
 
 def team_fouls_per_card(results: DataFrame) -> DataFrame:
     """Own fouls per own yellow card per team season, both sides together."""
-    agg = _team_aggregates(side_rows(current_matches(results)))
+    agg = _team_aggregates(side_rows(current_matches(results, SIDE_COLUMNS)))
     return agg.select(*TEAM_KEY, "fouls", "yellows", round_ratio("fouls", "yellows", 2).alias("fouls_per_card"))
 
 
 def team_clean_sheets(results: DataFrame) -> DataFrame:
     """Matches without conceding per team season; teams without one are absent."""
-    agg = _team_aggregates(side_rows(current_matches(results)))
+    agg = _team_aggregates(side_rows(current_matches(results, SIDE_COLUMNS)))
     return agg.where(F.col("clean_sheets") > 0).select(*TEAM_KEY, "clean_sheets")
 
 
 def half_time_table(results: DataFrame) -> DataFrame:
     """Full half-time league table: points and rank of every team season."""
-    agg = _team_aggregates(side_rows(current_matches(results)))
+    agg = _team_aggregates(side_rows(current_matches(results, SIDE_COLUMNS)))
     ranked = with_rank(agg, ["league", "season"], [F.col("ht_points").desc(), F.col("team").asc()])
     return ranked.select(*TEAM_KEY, F.col("ht_points").alias("points"), F.col("rank").cast("int"))
 
 
 def half_time_standings(results: DataFrame, k: int = 4) -> DataFrame:
     """Top ``k`` of each league-season table on half-time results."""
-    agg = _team_aggregates(side_rows(current_matches(results)))
+    agg = _team_aggregates(side_rows(current_matches(results, SIDE_COLUMNS)))
     top = top_k_per_group(agg, ["league", "season"], [F.col("ht_points").desc(), F.col("team").asc()], k)
     return top.select("league", "season", F.col("rank").cast("int"), "team", F.col("ht_points").alias("points"))
 
 
 def season_team_report(results: DataFrame) -> DataFrame:
     """All team tables side by side, one row per team season."""
-    agg = _team_aggregates(side_rows(current_matches(results)))
+    agg = _team_aggregates(side_rows(current_matches(results, SIDE_COLUMNS)))
     ranked = with_rank(agg, ["league", "season"], [F.col("ht_points").desc(), F.col("team").asc()], "ht_rank")
     return ranked.select(
         *TEAM_KEY,
