@@ -20,6 +20,13 @@ WHITESPACE = (
     r"\u2028\u2029\u202F\u205F\u3000]"
 )
 
+# The same white space characters as a plain string, for character-set trims.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # A plain decimal number: optional sign, digits with an optional point, or a
 # point followed by digits. No exponent, no thousands separators.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -33,8 +40,11 @@ def _col(c: Column | str) -> Column:
 
 
 def utrim(c: Column | str) -> Column:
-    """Strip Unicode white space from both ends; null stays null."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    """Strip Unicode white space from both ends; null stays null.
+
+    A character-set trim (``btrim``), with no regular expression per value.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def norm_name(c: Column | str) -> Column:

@@ -128,8 +128,19 @@ class ForestTuning:
     best_model: object
 
 
-def tune_forest(careers: DataFrame, folds: int = 3, seed: int = SEED, parallelism: int = 4) -> ForestTuning:
-    """Cross-validate the forest grid by mean held-out AUC; refit the best on all training drivers."""
+def _fits_at_once(spark: SparkSession, grid_size: int, parallelism: int | None) -> int:
+    """Concurrent model fits: the cluster's default parallelism, at most the grid size."""
+    if parallelism:
+        return parallelism
+    return max(1, min(grid_size, spark.sparkContext.defaultParallelism))
+
+
+def tune_forest(careers: DataFrame, folds: int = 3, seed: int = SEED, parallelism: int | None = None) -> ForestTuning:
+    """Cross-validate the forest grid by mean held-out AUC; refit the best on all training drivers.
+
+    The grid's fits are independent Spark jobs and run ``parallelism`` at a
+    time (by default as many as the cluster has cores, up to the grid size).
+    """
     spark = careers.sparkSession
     train, _ = cohorts(careers)
     data = assembler().transform(train).select("features", "label").persist()
@@ -143,7 +154,7 @@ def tune_forest(careers: DataFrame, folds: int = 3, seed: int = SEED, parallelis
         evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"),
         numFolds=folds,
         seed=seed,
-        parallelism=parallelism,
+        parallelism=_fits_at_once(spark, len(grid), parallelism),
     )
     model = cv.fit(data)
     metrics = list(model.avgMetrics)
@@ -229,7 +240,7 @@ class RegressionTuning:
     test: DataFrame
 
 
-def tune_regression(careers: DataFrame, seed: int = SPLIT_SEED, ratio: float = 0.8, parallelism: int = 4) -> RegressionTuning:
+def tune_regression(careers: DataFrame, seed: int = SPLIT_SEED, ratio: float = 0.8, parallelism: int | None = None) -> RegressionTuning:
     """Elastic-net grid chosen by validation RMSE within the scoring cohort.
 
     The cohort is split 90/10 by a hash of the driver id and the seed; the
@@ -249,7 +260,7 @@ def tune_regression(careers: DataFrame, seed: int = SPLIT_SEED, ratio: float = 0
         evaluator=RegressionEvaluator(metricName="rmse", labelCol="label"),
         trainRatio=ratio,
         seed=seed,
-        parallelism=parallelism,
+        parallelism=_fits_at_once(spark, len(grid), parallelism),
     )
     model = tvs.fit(train)
     metrics = list(model.validationMetrics)

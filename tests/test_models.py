@@ -90,7 +90,7 @@ def test_glm_diagnostics_shape(careers):
 
 
 def test_forest_tuning_grid(careers):
-    run = Mo.tune_forest(careers, parallelism=4)
+    run = Mo.tune_forest(careers)
     rows = run.table.collect()
     assert len(rows) == 12 and sum(r.best for r in rows) == 1
     best = [r for r in rows if r.best][0]
