@@ -11,6 +11,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoutbook.operators.joins import join_small
+from scoutbook.operators.ranking import global_index
+
 
 def _stack(one_row: DataFrame, names: Sequence[str], fields: Sequence[str], name_col: str) -> DataFrame:
     """Turn a one-row frame with columns ``{field}__{i}`` into one row per name."""
@@ -70,28 +73,65 @@ def to_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name_col: st
     return typed.unpivot(list(ids), list(cols), name_col, value_col)
 
 
+def exact_quantiles(
+    long: DataFrame, group: str, value: str, probs: Sequence[float] = (0.25, 0.5, 0.75)
+) -> DataFrame:
+    """Exact quantiles per group, interpolated linearly at position ``(n - 1) * p``.
+
+    Distributed selection: the values are sorted across the cluster by
+    (group, value) and numbered with per-partition offsets; the two values
+    around each wanted position are then picked by a semi-join against the
+    handful of wanted ranks. No group's values are ever gathered in one
+    place. Returns (group, p, value).
+    """
+    values = long.where(F.col(value).isNotNull()).select(group, value)
+    counts = values.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = global_index(values, [F.col(group).asc(), F.col(value).asc()], "_i")
+    starts = numbered.groupBy(group).agg(F.min("_i").alias("_start"))
+    ranked = numbered.join(F.broadcast(starts), group).select(
+        group, (F.col("_i") - F.col("_start")).alias("_r"), value
+    )
+    pos = (F.col("_n") - 1).cast("double") * F.col("p")
+    targets = (
+        counts.select(group, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+        .withColumn("_pos", pos)
+        .withColumn("_lo", F.floor("_pos").cast("bigint"))
+        .withColumn("_hi", F.ceil("_pos").cast("bigint"))
+    )
+    wanted = targets.select(group, F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
+    picked = join_small(ranked, wanted, [group, "_r"], "left_semi")
+    lo = picked.select(group, F.col("_r").alias("_lo"), F.col(value).alias("_vlo"))
+    hi = picked.select(group, F.col("_r").alias("_hi"), F.col(value).alias("_vhi"))
+    out = targets.join(lo, [group, "_lo"]).join(hi, [group, "_hi"])
+    frac = F.col("_pos") - F.col("_lo")
+    interpolated = F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo")).otherwise(
+        F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))
+    )
+    return out.select(group, "p", interpolated.alias(value))
+
+
 def describe(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quantiles and max per column.
 
-    Quantiles interpolate linearly between sorted values at position
-    ``(count - 1) * p``. The exact ``percentile`` aggregate keeps a count per
-    distinct value of each column, merged from partial counts.
+    Moments come from one aggregation; quantiles from ``exact_quantiles``.
     """
     long = to_long(df, [], cols).where(F.col("value").isNotNull())
-    q = F.percentile(F.col("value"), F.array(*[F.lit(float(p)) for p in probs]))
     stats = long.groupBy("feature").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"),
-        q.alias("_q"),
         F.max("value").alias("max"),
     )
-    qcols = [F.col("_q")[i].alias(f"q{int(round(p * 100))}") for i, p in enumerate(probs)]
+    q = exact_quantiles(long, "feature", "value", probs)
+    names = [f"q{int(round(p * 100))}" for p in probs]
+    wide = q.groupBy("feature").pivot("p", [float(p) for p in probs]).agg(F.first("value"))
+    wide = wide.select("feature", *[F.col(f"`{float(p)}`").alias(n) for p, n in zip(probs, names)])
     order = {c: i for i, c in enumerate(cols)}
     ordinal = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(order[c]))])
     return (
-        stats.select("feature", "count", "mean", "stddev", "min", *qcols, "max")
+        stats.join(wide, "feature", "left")
+        .select("feature", "count", "mean", "stddev", "min", *names, "max")
         .withColumn("_o", ordinal[F.col("feature")])
         .orderBy("_o")
         .drop("_o")

@@ -139,7 +139,8 @@ def debut_cohorts(careers: DataFrame, years: tuple[int, int] = COHORT_YEARS) ->
 
 def drivers_named(careers: DataFrame, needle: str = "Mar") -> DataFrame:
     """Drivers whose name contains ``needle`` (case-sensitive, as written)."""
-    return unique_drivers(careers).where(F.col("name").contains(needle)).select("driver_id", "name")
+    # copies of a driver are identical, so filtering before deduplicating is exact
+    return unique_drivers(careers.where(F.col("name").contains(needle))).select("driver_id", "name")
 
 
 def cohort_counts(careers: DataFrame, years: tuple[int, int] = COHORT_YEARS) -> DataFrame:
@@ -163,7 +164,7 @@ def cohort_counts(careers: DataFrame, years: tuple[int, int] = COHORT_YEARS) ->
 
 def random_split(careers: DataFrame, weights=(0.9, 0.1), seed: int = 12345) -> DataFrame:
     """Each driver in 'train' or 'test', drawn from the seed and the driver id."""
-    d = unique_drivers(careers).select("driver_id")
+    d = careers.select("driver_id").distinct()
     return hash_split(d, "driver_id", weights, seed, names=("train", "test"))
 
 

@@ -111,12 +111,10 @@ def fit_components(z: DataFrame, features: Sequence[str] = SIMILARITY_FEATURES)
         j = int(np.argmax(np.abs(v[:, c])))
         if v[j, c] < 0:
             v[:, c] = -v[:, c]
-    n = z.count()
     share = np.asarray(model.explainedVariance.toArray())
     # total population variance of z = sum of the columns' population variances
     row = z.agg(*[F.var_pop(f).alias(f) for f in features]).first()
     total = float(sum((row[f] or 0.0) for f in features))
-    del n
     return Components(v, share * total)
 
 
