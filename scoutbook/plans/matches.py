@@ -37,7 +37,7 @@ LATE_AFTER_DAYS = 7
 #: Columns the team tables read; the rest of a row is never carried.
 SIDE_COLUMNS = [
     "match_id", "league", "season", "match_date", "home_team", "away_team", "half_time_result",
-    *COUNT_COLUMNS, "received_at",
+    "full_time_result", *COUNT_COLUMNS, "received_at",
 ]
 
 
@@ -77,6 +77,7 @@ def side_rows(matches: DataFrame) -> DataFrame:
     ``inline`` over a two-element array: a narrow projection, no shuffle.
     """
     code = half_time_code()
+    full_time = half_time_code("full_time_result")
 
     def side(s: str, o: str) -> Column:
         return F.struct(
@@ -91,6 +92,7 @@ def side_rows(matches: DataFrame) -> DataFrame:
             F.col(f"{s}_yellows").alias("yellows"),
             F.col(f"{s}_reds").alias("reds"),
             half_time_points(code, s).alias("ht_points"),
+            half_time_points(full_time, s).alias("ft_points"),
         )
 
     return matches.select(
@@ -182,6 +184,36 @@ def season_team_report(results: DataFrame) -> DataFrame:
     )
 
 
+def full_time_standings(results: DataFrame) -> DataFrame:
+    """League table on full-time results, every team of each league-season.
+
+    Points are 3 for a win, 1 for a draw and 0 for a loss, from the full-time
+    result trimmed and upper-cased; matches without a readable result count
+    in no column but goals. Ranked by points, goal difference and goals
+    scored (all descending), then team name.
+    """
+    sides = side_rows(current_matches(results, SIDE_COLUMNS))
+    pts = F.col("ft_points")
+    agg = sides.groupBy(*TEAM_KEY).agg(
+        F.count(pts).alias("played"),
+        F.count_if(pts == 3).alias("won"),
+        F.count_if(pts == 1).alias("drawn"),
+        F.count_if(pts == 0).alias("lost"),
+        F.coalesce(F.sum("goals_for"), F.lit(0)).cast("bigint").alias("goals_for"),
+        F.coalesce(F.sum("goals_against"), F.lit(0)).cast("bigint").alias("goals_against"),
+        F.coalesce(F.sum(pts), F.lit(0)).cast("bigint").alias("points"),
+    ).withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+    ranked = with_rank(
+        agg,
+        ["league", "season"],
+        [F.col("points").desc(), F.col("goal_difference").desc(), F.col("goals_for").desc(), F.col("team").asc()],
+    )
+    return ranked.select(
+        *TEAM_KEY, F.col("rank").cast("int"), "played", "won", "drawn", "lost",
+        "goals_for", "goals_against", "goal_difference", "points",
+    )
+
+
 def rule_checks(late_after_days: int = LATE_AFTER_DAYS) -> dict[str, Column]:
     """Each validity rule as a predicate that is true when a row breaks it."""
     counts = [F.col(c) for c in COUNT_COLUMNS]
@@ -278,3 +310,7 @@ def run_validation_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_half_time_table(spark: SparkSession, folder: str) -> DataFrame:
     return half_time_table(_results(spark, folder))
+
+
+def run_full_time_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return full_time_standings(_results(spark, folder))

@@ -18,6 +18,7 @@ CASES = [
     ("team_match_facts", M.team_match_facts),
     ("ingest_match_results", M.current_with_validity),
     ("match_results_validation_report", M.validation_report),
+    ("full_time_standings", M.full_time_standings),
 ]
 
 
