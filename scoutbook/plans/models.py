@@ -35,6 +35,7 @@ from scoutbook.plans.careers import (
     usable,
 )
 from scoutbook.operators.splits import hash_split
+from scoutbook.sources.storage import new_run_dir
 from scoutbook.sources.tables import read_table
 
 SEED = 20240607
@@ -350,8 +351,17 @@ def _careers(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "driver_careers")
 
 
+def keep_model(spark: SparkSession, model, name: str) -> str:
+    """Save a fitted model under the shared storage folder; return its path."""
+    path = f"{new_run_dir(spark, name)}/model"
+    model.write().overwrite().save(path)
+    return path
+
+
 def run_champion_prospects(spark, folder):
-    return champion_prospects(_careers(spark, folder)).scored
+    run = champion_prospects(_careers(spark, folder))
+    keep_model(spark, run.model, "champion_forest")
+    return run.scored
 
 
 def run_champion_forest_evaluation(spark, folder):
@@ -359,7 +369,9 @@ def run_champion_forest_evaluation(spark, folder):
 
 
 def run_champion_forest_tuning(spark, folder):
-    return tune_forest(_careers(spark, folder)).table
+    run = tune_forest(_careers(spark, folder))
+    keep_model(spark, run.best_model, "champion_forest_tuned")
+    return run.table
 
 
 def run_champion_glm(spark, folder):
@@ -375,7 +387,9 @@ def run_champion_glm_residuals(spark, folder):
 
 
 def run_champion_regression_tuning(spark, folder):
-    return tune_regression(_careers(spark, folder)).table
+    run = tune_regression(_careers(spark, folder))
+    keep_model(spark, run.model, "champion_regression_tuned")
+    return run.table
 
 
 def run_champion_linear_regression(spark, folder):
@@ -391,7 +405,11 @@ def run_driver_feature_vectors(spark, folder):
 
 
 def run_driver_clusters(spark, folder):
-    return driver_clusters(_careers(spark, folder))
+    run = cluster_drivers(_careers(spark, folder))
+    keep_model(spark, run.model, "driver_kmeans")
+    return run.assigned.select(
+        "driver_id", "name", "champion", "podium_pct", "best_car_pct", F.col("cluster").cast("int")
+    )
 
 
 def run_driver_cluster_centroids(spark, folder):

@@ -154,3 +154,13 @@ def test_silhouette_matches_brute_force(careers):
         s.append((b - a) / max(a, b))
     got = Mo.cluster_silhouette(careers).first().silhouette
     assert abs(got - np.mean(s)) <= 1e-9 * max(1.0, abs(np.mean(s)))
+
+
+def test_kept_model_scores_the_same(spark, careers, prospects):
+    from pyspark.ml import PipelineModel
+
+    path = Mo.keep_model(spark, prospects.model, "forest-test")
+    again = Mo.score_forest(PipelineModel.load(path), Mo.cohorts(careers)[1])
+    a = sorted((r.driver_id, r.probability) for r in prospects.scored.collect())
+    b = sorted((r.driver_id, r.probability) for r in again.collect())
+    assert a == b
