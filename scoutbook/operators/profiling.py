@@ -86,7 +86,10 @@ def exact_quantiles(
     """
     values = long.where(F.col(value).isNotNull()).select(group, value)
     counts = values.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    numbered = global_index(values, [F.col(group).asc(), F.col(value).asc()], "_i")
+    # a row id breaks ties, so a value shared by many rows can still be split
+    # across sort partitions (equal values are interchangeable for ranks)
+    tagged = values.withColumn("_t", F.monotonically_increasing_id())
+    numbered = global_index(tagged, [F.col(group).asc(), F.col(value).asc(), F.col("_t").asc()], "_i")
     starts = numbered.groupBy(group).agg(F.min("_i").alias("_start"))
     ranked = numbered.join(F.broadcast(starts), group).select(
         group, (F.col("_i") - F.col("_start")).alias("_r"), value

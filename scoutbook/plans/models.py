@@ -264,6 +264,7 @@ def tune_regression(careers: DataFrame, seed: int = SPLIT_SEED, ratio: float = 0
         parallelism=_fits_at_once(spark, len(grid), parallelism),
     )
     model = tvs.fit(train)
+    train.unpersist()
     metrics = list(model.validationMetrics)
     best = min(range(len(grid)), key=lambda i: (metrics[i], i))
     rows = [(r, i, e, float(m), k == best) for k, ((r, i, e), m) in enumerate(zip(REGRESSION_GRID, metrics))]

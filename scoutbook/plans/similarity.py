@@ -119,8 +119,12 @@ def fit_components(z: DataFrame, features: Sequence[str] = SIMILARITY_FEATURES)
 
 
 def pca_scores(careers: DataFrame) -> tuple[DataFrame, Components]:
-    z = standardized(careers).persist()
-    comps = fit_components(z)
+    """Scores on all components. The fit reads the z-scores twice, so they are
+    cached for the fit only; the scores themselves are column expressions."""
+    z = standardized(careers)
+    cached = z.persist()
+    comps = fit_components(cached)
+    cached.unpersist()
     return z.select("driver_id", "name", *comps.scores()), comps
 
 
@@ -280,18 +284,18 @@ def default_target(careers: DataFrame) -> int:
 def similar_drivers(careers: DataFrame, target: int | None = None, k: int = 10) -> DataFrame:
     """Top ``k`` by Pearson correlation of principal-component scores, × 100."""
     target = default_target(careers) if target is None else target
-    return similar_to(pc_profiles(careers).persist(), target, k)
+    return similar_to(pc_profiles(careers), target, k)
 
 
 def similar_drivers_cosine(careers: DataFrame, target: int | None = None, k: int = 10) -> DataFrame:
     """Top ``k`` by cosine of standardized profiles, × 100 (sign-free)."""
     target = default_target(careers) if target is None else target
-    return similar_to(z_profiles(careers).persist(), target, k)
+    return similar_to(z_profiles(careers), target, k)
 
 
 def similar_drivers_batch(careers: DataFrame, needle: str = "Mar", k: int = 10) -> DataFrame:
     """Top ``k`` similar drivers for every complete driver whose name contains ``needle``."""
-    profiles = pc_profiles(careers).persist()
+    profiles = pc_profiles(careers)
     targets = profiles.where(F.col("name").contains(needle)).select("driver_id")
     return similar_to_many(profiles, targets, k)
 
