@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoutbook.operators.ranking import top_k, top_k_per_group
+from scoutbook.sources.storage import storage_root
 from scoutbook.plans.careers import SIMILARITY_FEATURES, rescaled_features, typed_careers
 from scoutbook.sources.tables import read_table
 
@@ -86,15 +87,27 @@ class Components:
     loadings: np.ndarray
     variances: np.ndarray
 
-    def scores(self, features: Sequence[str] = SIMILARITY_FEATURES) -> list[Column]:
-        out = []
-        for k in range(self.loadings.shape[1]):
-            expr = None
-            for j, f in enumerate(features):
-                term = F.col(f) * F.lit(float(self.loadings[j, k]))
-                expr = term if expr is None else expr + term
-            out.append(expr.alias(f"pc{k + 1}"))
-        return out
+    def score_array(self, features: Sequence[str] = SIMILARITY_FEATURES) -> Column:
+        """All component scores as one array column: each is the dot product of
+        the z-score array with a principal axis, summed in feature order."""
+        z = F.array(*[F.col(f) for f in features])
+        axes = F.array(
+            *[F.array(*[F.lit(float(x)) for x in self.loadings[:, k]]) for k in range(self.loadings.shape[1])]
+        )
+        return F.transform(axes, lambda axis: dot_arrays(z, axis))
+
+    def scores(self, array_col: str = "_pcs") -> list[Column]:
+        """pc1, pc2, ... read from the array built by ``score_array``."""
+        return [F.col(array_col)[k].alias(f"pc{k + 1}") for k in range(self.loadings.shape[1])]
+
+
+def dot_arrays(a: Column, b: Column) -> Column:
+    """Sum of element-wise products of two arrays, left to right.
+
+    Higher-order functions keep the expression the size of one term, however
+    long the arrays, so plans over chained projections stay small.
+    """
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
 def fit_components(z: DataFrame, features: Sequence[str] = SIMILARITY_FEATURES) -> Components:
@@ -125,7 +138,8 @@ def pca_scores(careers: DataFrame) -> tuple[DataFrame, Components]:
     cached = z.persist()
     comps = fit_components(cached)
     cached.unpersist()
-    return z.select("driver_id", "name", *comps.scores()), comps
+    with_pcs = z.select("driver_id", "name", comps.score_array().alias("_pcs"))
+    return with_pcs.select("driver_id", "name", *comps.scores()), comps
 
 
 def pca_variance(careers: DataFrame) -> DataFrame:
@@ -148,28 +162,15 @@ def pca_variance(careers: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ search
 
 
-def unit_profile(cols: Sequence[str], centre: bool) -> Column:
-    """The profile as an array scaled to unit length, centred across its own
-    elements first when ``centre`` (Pearson correlation); null when it is all
-    zero after centring."""
-    k = len(cols)
-    values = [F.col(c) for c in cols]
+def unit_profile(values: Column, size: int, centre: bool) -> Column:
+    """An array profile scaled to unit length, centred across its own elements
+    first when ``centre`` (Pearson correlation); null when it is all zero
+    after centring."""
     if centre:
-        mean = sum(values[1:], values[0]) / float(k)
-        values = [v - mean for v in values]
-    sq = None
-    for v in values:
-        sq = v * v if sq is None else sq + v * v
-    norm = F.sqrt(sq)
-    return F.when(norm > 0, F.array(*[v / norm for v in values]))
-
-
-def _dot(u: Column, t: Sequence[float]) -> Column:
-    expr = None
-    for j, tj in enumerate(t):
-        term = u[j] * F.lit(float(tj))
-        expr = term if expr is None else expr + term
-    return expr
+        mean = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v) / float(size)
+        values = F.transform(values, lambda v: v - mean)
+    norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v * v))
+    return F.when(norm > 0, F.transform(values, lambda v: v / norm))
 
 
 def similar_to(profiles: DataFrame, target_id: int, k: int = 10) -> DataFrame:
@@ -180,7 +181,8 @@ def similar_to(profiles: DataFrame, target_id: int, k: int = 10) -> DataFrame:
     t = profiles.where(F.col("driver_id") == target_id).select("unit").first()
     if t is None or t["unit"] is None:
         return profiles.sparkSession.createDataFrame([], "rank int, driver_id bigint, name string, similarity double")
-    sim = (F.lit(100.0) * _dot(F.col("unit"), t["unit"])).alias("similarity")
+    target_unit = F.array(*[F.lit(float(x)) for x in t["unit"]])
+    sim = (F.lit(100.0) * dot_arrays(F.col("unit"), target_unit)).alias("similarity")
     candidates = profiles.where((F.col("driver_id") != target_id) & F.col("unit").isNotNull()).select(
         "driver_id", "name", sim
     )
@@ -247,6 +249,12 @@ def similar_to_many(profiles: DataFrame, targets: DataFrame, k: int = 10, chunk:
     tgt = targets.select("driver_id").distinct().join(candidates, "driver_id")
     n_targets = tgt.count()
     n_chunks = max(1, -(-n_targets // chunk))
+    if n_chunks > 1:
+        # every chunk scans the candidates: write them once to the shared
+        # checkpoint folder instead of deriving them again per chunk
+        storage_root(spark)
+        candidates = candidates.checkpoint(eager=True)
+        tgt = targets.select("driver_id").distinct().join(candidates, "driver_id").checkpoint(eager=True)
     tgt = tgt.withColumn("_chunk", F.pmod(F.xxhash64("driver_id"), F.lit(n_chunks)))
     parts = []
     for c in range(n_chunks):
@@ -266,14 +274,22 @@ def similar_to_many(profiles: DataFrame, targets: DataFrame, k: int = 10, chunk:
 
 
 def pc_profiles(careers: DataFrame) -> DataFrame:
-    scores, _ = pca_scores(careers)
-    pcs = [f"pc{i + 1}" for i in range(len(SIMILARITY_FEATURES))]
-    return scores.select("driver_id", "name", unit_profile(pcs, centre=True).alias("unit"))
+    """Unit profiles for Pearson similarity: centred component scores."""
+    z = standardized(careers)
+    cached = z.persist()
+    comps = fit_components(cached)
+    cached.unpersist()
+    pcs = z.select("driver_id", "name", comps.score_array().alias("_pcs"))
+    k = len(SIMILARITY_FEATURES)
+    return pcs.select("driver_id", "name", unit_profile(F.col("_pcs"), k, centre=True).alias("unit"))
 
 
 def z_profiles(careers: DataFrame) -> DataFrame:
+    """Unit profiles for cosine similarity: the z-scores themselves."""
     z = standardized(careers)
-    return z.select("driver_id", "name", unit_profile(SIMILARITY_FEATURES, centre=False).alias("unit"))
+    values = F.array(*[F.col(f) for f in SIMILARITY_FEATURES])
+    k = len(SIMILARITY_FEATURES)
+    return z.select("driver_id", "name", unit_profile(values, k, centre=False).alias("unit"))
 
 
 def default_target(careers: DataFrame) -> int:
