@@ -80,6 +80,18 @@ def standardized(careers: DataFrame) -> DataFrame:
     return drivers.select("driver_id", "name", *scaler.columns())
 
 
+def stored_z(careers: DataFrame) -> DataFrame:
+    """The z-scores written once to the shared checkpoint folder.
+
+    The components are fitted in two passes and every score and profile reads
+    all twelve z-scores; reading them stored keeps the text parsing to a
+    single pass and the plans that follow small, and cuts the lineage so a
+    lost executor does not replay the parsing.
+    """
+    storage_root(careers.sparkSession)
+    return standardized(careers).checkpoint(eager=True)
+
+
 @dataclass
 class Components:
     """Principal axes (columns of ``loadings``) and their variances, largest first."""
@@ -87,26 +99,20 @@ class Components:
     loadings: np.ndarray
     variances: np.ndarray
 
-    def score_array(self, features: Sequence[str] = SIMILARITY_FEATURES) -> Column:
-        """All component scores as one array column: each is the dot product of
-        the z-score array with a principal axis, summed in feature order."""
-        z = F.array(*[F.col(f) for f in features])
-        axes = F.array(
-            *[F.array(*[F.lit(float(x)) for x in self.loadings[:, k]]) for k in range(self.loadings.shape[1])]
-        )
-        return F.transform(axes, lambda axis: dot_arrays(z, axis))
-
-    def scores(self, array_col: str = "_pcs") -> list[Column]:
-        """pc1, pc2, ... read from the array built by ``score_array``."""
-        return [F.col(array_col)[k].alias(f"pc{k + 1}") for k in range(self.loadings.shape[1])]
+    def scores(self, features: Sequence[str] = SIMILARITY_FEATURES) -> list[Column]:
+        """pc1, pc2, ...: dot products of the z-scores with each principal axis."""
+        out = []
+        for k in range(self.loadings.shape[1]):
+            expr = None
+            for j, f in enumerate(features):
+                term = F.col(f) * F.lit(float(self.loadings[j, k]))
+                expr = term if expr is None else expr + term
+            out.append(expr.alias(f"pc{k + 1}"))
+        return out
 
 
 def dot_arrays(a: Column, b: Column) -> Column:
-    """Sum of element-wise products of two arrays, left to right.
-
-    Higher-order functions keep the expression the size of one term, however
-    long the arrays, so plans over chained projections stay small.
-    """
+    """Sum of element-wise products of two arrays, left to right."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
 
 
@@ -132,20 +138,15 @@ def fit_components(z: DataFrame, features: Sequence[str] = SIMILARITY_FEATURES)
 
 
 def pca_scores(careers: DataFrame) -> tuple[DataFrame, Components]:
-    """Scores on all components. The fit reads the z-scores twice, so they are
-    cached for the fit only; the scores themselves are column expressions."""
-    z = standardized(careers)
-    cached = z.persist()
-    comps = fit_components(cached)
-    cached.unpersist()
-    with_pcs = z.select("driver_id", "name", comps.score_array().alias("_pcs"))
-    return with_pcs.select("driver_id", "name", *comps.scores()), comps
+    """Scores on all components, as column expressions over the stored z-scores."""
+    z = stored_z(careers)
+    comps = fit_components(z)
+    return z.select("driver_id", "name", *comps.scores()), comps
 
 
 def pca_variance(careers: DataFrame) -> DataFrame:
     """Eigenvalue, explained share and cumulative share of each component."""
-    z = standardized(careers)
-    comps = fit_components(z)
+    comps = fit_components(stored_z(careers))
     lam = comps.variances
     total = float(lam.sum())
     rows = []
@@ -166,11 +167,14 @@ def unit_profile(values: Column, size: int, centre: bool) -> Column:
     """An array profile scaled to unit length, centred across its own elements
     first when ``centre`` (Pearson correlation); null when it is all zero
     after centring."""
+    # The mean and the norm are spread with array_repeat and combined with
+    # zip_with: an outer expression used inside a lambda would be evaluated
+    # again for every element.
     if centre:
         mean = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v) / float(size)
-        values = F.transform(values, lambda v: v - mean)
+        values = F.zip_with(values, F.array_repeat(mean, size), lambda v, m: v - m)
     norm = F.sqrt(F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v * v))
-    return F.when(norm > 0, F.transform(values, lambda v: v / norm))
+    return F.when(norm > 0, F.zip_with(values, F.array_repeat(norm, size), lambda v, n: v / n))
 
 
 def similar_to(profiles: DataFrame, target_id: int, k: int = 10) -> DataFrame:
@@ -275,18 +279,16 @@ def similar_to_many(profiles: DataFrame, targets: DataFrame, k: int = 10, chunk:
 
 def pc_profiles(careers: DataFrame) -> DataFrame:
     """Unit profiles for Pearson similarity: centred component scores."""
-    z = standardized(careers)
-    cached = z.persist()
-    comps = fit_components(cached)
-    cached.unpersist()
-    pcs = z.select("driver_id", "name", comps.score_array().alias("_pcs"))
+    z = stored_z(careers)
+    comps = fit_components(z)
     k = len(SIMILARITY_FEATURES)
+    pcs = z.select("driver_id", "name", F.array(*comps.scores()).alias("_pcs"))
     return pcs.select("driver_id", "name", unit_profile(F.col("_pcs"), k, centre=True).alias("unit"))
 
 
 def z_profiles(careers: DataFrame) -> DataFrame:
     """Unit profiles for cosine similarity: the z-scores themselves."""
-    z = standardized(careers)
+    z = stored_z(careers)
     values = F.array(*[F.col(f) for f in SIMILARITY_FEATURES])
     k = len(SIMILARITY_FEATURES)
     return z.select("driver_id", "name", unit_profile(values, k, centre=False).alias("unit"))

@@ -25,10 +25,11 @@ def storage_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder for job output"
         )
+    # spark.checkpoint.dir cannot change in a running session; the context's
+    # checkpoint folder can, and later calls find it there.
     root = tempfile.mkdtemp(prefix="scoutbook-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
