@@ -1,4 +1,4 @@
--- bmi_band_by_position: reference statement in DuckDB SQL over the raw tables, used by the tests.
+-- bmi_band_by_position: the expected result in DuckDB SQL over the raw tables; the tests compare the job with it.
 WITH p AS (
   SELECT * FROM player_profiles
   QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY scraped_at DESC) = 1),

@@ -1,4 +1,4 @@
--- champion_correlations: reference statement in DuckDB SQL over the raw tables, used by the tests.
+-- champion_correlations: the expected result in DuckDB SQL over the raw tables; the tests compare the job with it.
 WITH t AS (
   SELECT driver_id, name,
     CAST(trunc(CASE WHEN regexp_matches(replace(regexp_replace(races, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), ',', '.'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$') THEN TRY_CAST(replace(regexp_replace(races, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), ',', '.') AS DOUBLE) END) AS INTEGER) AS races,

@@ -1,4 +1,4 @@
--- clean_sheet_lines: reference statement in DuckDB SQL over the raw tables, used by the tests.
+-- clean_sheet_lines: the expected result in DuckDB SQL over the raw tables; the tests compare the job with it.
 WITH l AS (
   SELECT * FROM match_sheets
   QUALIFY row_number() OVER (PARTITION BY sheet_file, row_no ORDER BY loaded_at) = 1),

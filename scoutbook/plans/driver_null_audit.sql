@@ -1,4 +1,4 @@
--- driver_null_audit: reference statement in DuckDB SQL over the raw tables, used by the tests.
+-- driver_null_audit: the expected result in DuckDB SQL over the raw tables; the tests compare the job with it.
 SELECT * FROM (SELECT 'driver_id' AS "column", 1 AS position, CAST(count(*) FILTER (WHERE driver_id IS NULL) AS BIGINT) AS nulls, CAST(0 AS BIGINT) AS unreadable FROM driver_careers
   UNION ALL SELECT 'name' AS "column", 2 AS position, CAST(count(*) FILTER (WHERE name IS NULL) AS BIGINT) AS nulls, CAST(0 AS BIGINT) AS unreadable FROM driver_careers
   UNION ALL SELECT 'races' AS "column", 3 AS position, CAST(count(*) FILTER (WHERE races IS NULL) AS BIGINT) AS nulls, CAST(count(*) FILTER (WHERE races IS NOT NULL AND NOT regexp_matches(replace(regexp_replace(races, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), ',', '.'), '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$')) AS BIGINT) AS unreadable FROM driver_careers

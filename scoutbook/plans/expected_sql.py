@@ -1,4 +1,4 @@
-"""Reference statements in DuckDB SQL that state what a query returns.
+"""Statements in DuckDB SQL that state what a job returns.
 
 Each ``.sql`` file beside this module is named for what it computes and reads
 the raw tables as views under their own names. The tests run them and compare
@@ -12,8 +12,8 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-def reference_sql(name: str) -> str:
-    """The reference statement ``name`` (file ``name.sql`` beside this module)."""
+def expected_sql(name: str) -> str:
+    """The statement ``name`` (file ``name.sql`` beside this module)."""
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
 
 

@@ -1,4 +1,4 @@
--- full_time_standings: reference statement in DuckDB SQL over the raw tables, used by the tests.
+-- full_time_standings: the expected result in DuckDB SQL over the raw tables; the tests compare the job with it.
 WITH cur AS (
   SELECT * FROM match_results
   QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY received_at DESC) = 1),

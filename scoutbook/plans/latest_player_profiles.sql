@@ -1,3 +1,3 @@
--- latest_player_profiles: reference statement in DuckDB SQL over the raw tables, used by the tests.
+-- latest_player_profiles: the expected result in DuckDB SQL over the raw tables; the tests compare the job with it.
 SELECT * FROM player_profiles
 QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY scraped_at DESC) = 1

@@ -1,4 +1,4 @@
--- load_match_sheets: reference statement in DuckDB SQL over the raw tables, used by the tests.
+-- load_match_sheets: the expected result in DuckDB SQL over the raw tables; the tests compare the job with it.
 WITH hd AS (
   SELECT file_name,
          list_transform(generate_series(1, len(string_split(line, ';'))),

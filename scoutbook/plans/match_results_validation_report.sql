@@ -1,4 +1,4 @@
--- match_results_validation_report: reference statement in DuckDB SQL over the raw tables, used by the tests.
+-- match_results_validation_report: the expected result in DuckDB SQL over the raw tables; the tests compare the job with it.
 WITH v AS (
   SELECT match_id, count(DISTINCT received_at) AS versions FROM match_results GROUP BY match_id),
 cur AS (

@@ -1,4 +1,4 @@
--- profile_column_info: reference statement in DuckDB SQL over the raw tables, used by the tests.
+-- profile_column_info: the expected result in DuckDB SQL over the raw tables; the tests compare the job with it.
 SELECT "column", CAST(position AS INTEGER) AS position, type, CAST(non_null AS BIGINT) AS non_null, CAST(rows AS BIGINT) AS rows FROM (VALUES
   ('player_id', 1, 'bigint'), ('name', 2, 'string'), ('club', 3, 'string'), ('position_text', 4, 'string'),
   ('height_text', 5, 'string'), ('weight_text', 6, 'string'), ('debut_text', 7, 'string'),

@@ -1,4 +1,4 @@
--- sheet_rows_slice: reference statement in DuckDB SQL over the raw tables, used by the tests.
+-- sheet_rows_slice: the expected result in DuckDB SQL over the raw tables; the tests compare the job with it.
 SELECT match_id, sheet_file, row_no, team, shirt_number, role, player, minutes_text, passes,
        accuracy_text, recoveries, loaded_at
 FROM match_sheets

@@ -59,7 +59,7 @@ def duck_rows(folder: str, sql: str) -> list[tuple]:
     return con.execute(sql).fetchall()
 
 
-def oracle(name: str) -> str:
+def expected(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scoutbook.plans import careers as C
 from scoutbook.sources.tables import read_table
-from tests.conftest import assert_same_rows, duck_rows, oracle
+from tests.conftest import assert_same_rows, duck_rows, expected
 
 
 def _c(sp, f):
@@ -36,7 +36,7 @@ CASES = [
 @pytest.mark.parametrize("scale", ["small", "odd"])
 def test_against_sql(spark, request, scale, name, job):
     folder = request.getfixturevalue(scale)
-    assert_same_rows(job(spark, folder), duck_rows(folder, oracle(name)), places=8)
+    assert_same_rows(job(spark, folder), duck_rows(folder, expected(name)), places=8)
 
 
 def test_approx_quantiles_rank_error(spark, small):

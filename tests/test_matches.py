@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoutbook.plans import matches as M
 from scoutbook.sources.tables import read_table
-from tests.conftest import assert_same_rows, duck_rows, oracle
+from tests.conftest import assert_same_rows, duck_rows, expected
 
 CASES = [
     ("half_time_standings", M.half_time_standings),
@@ -27,7 +27,7 @@ CASES = [
 def test_against_sql(spark, request, scale, name, job):
     folder = request.getfixturevalue(scale)
     got = job(read_table(spark, folder, "match_results"))
-    assert_same_rows(got, duck_rows(folder, oracle(name)))
+    assert_same_rows(got, duck_rows(folder, expected(name)))
 
 
 def test_points_law(spark, small):
@@ -69,11 +69,11 @@ def test_one_sided_team_counts_both_sides(spark):
 def test_full_half_time_table(spark, request, scale):
     folder = request.getfixturevalue(scale)
     got = M.half_time_table(read_table(spark, folder, "match_results"))
-    assert_same_rows(got, duck_rows(folder, oracle("half_time_table")))
+    assert_same_rows(got, duck_rows(folder, expected("half_time_table")))
 
 
 @pytest.mark.parametrize("scale", ["small", "odd"])
 def test_current_matches(spark, request, scale):
     folder = request.getfixturevalue(scale)
     got = M.current_matches(read_table(spark, folder, "match_results"))
-    assert_same_rows(got, duck_rows(folder, oracle("current_match_results")))
+    assert_same_rows(got, duck_rows(folder, expected("current_match_results")))

@@ -16,7 +16,7 @@ def careers(spark, small):
 
 
 @pytest.fixture(scope="module")
-def reference(careers):
+def numpy_model(careers):
     pdf = Si.complete_drivers(careers).toPandas().sort_values("driver_id").reset_index(drop=True)
     X = pdf[list(SIMILARITY_FEATURES)].to_numpy(float)
     sd = X.std(axis=0)
@@ -32,22 +32,22 @@ def reference(careers):
     return pdf, Z, w, V, Z @ V
 
 
-def test_standardize(careers, reference):
-    pdf, Z, *_ = reference
+def test_standardize(careers, numpy_model):
+    pdf, Z, *_ = numpy_model
     got = Si.standardized(careers).toPandas().sort_values("driver_id").reset_index(drop=True)
     assert list(got["driver_id"]) == list(pdf["driver_id"])
     assert np.allclose(got[list(SIMILARITY_FEATURES)].to_numpy(float), Z, atol=1e-9)
 
 
-def test_variance(careers, reference):
-    _, _, w, _, _ = reference
+def test_variance(careers, numpy_model):
+    _, _, w, _, _ = numpy_model
     rows = Si.pca_variance(careers).orderBy("component").collect()
     assert np.allclose([r.eigenvalue for r in rows], w, atol=1e-8)
     assert abs(rows[-1].cumulative - 1.0) < 1e-9
 
 
-def test_scores(careers, reference):
-    pdf, _, _, _, P = reference
+def test_scores(careers, numpy_model):
+    pdf, _, _, _, P = numpy_model
     scores, _ = Si.pca_scores(careers)
     got = scores.toPandas().sort_values("driver_id").reset_index(drop=True)
     pcs = [f"pc{i + 1}" for i in range(12)]
@@ -60,8 +60,8 @@ def _top(ids, sims, target, k=10):
     return [(i, -s) for s, i in pairs[:k]]
 
 
-def test_similar_drivers(careers, reference):
-    pdf, _, _, _, P = reference
+def test_similar_drivers(careers, numpy_model):
+    pdf, _, _, _, P = numpy_model
     ids = pdf["driver_id"].to_list()
     target = min(ids)
     t = P[ids.index(target)]
@@ -72,8 +72,8 @@ def test_similar_drivers(careers, reference):
     assert np.allclose([g[1] for g in got], [w[1] for w in want], atol=1e-7)
 
 
-def test_similar_drivers_cosine(careers, reference):
-    pdf, Z, _, _, P = reference
+def test_similar_drivers_cosine(careers, numpy_model):
+    pdf, Z, _, _, P = numpy_model
     ids = pdf["driver_id"].to_list()
     target = min(ids)
     t = Z[ids.index(target)]
@@ -88,8 +88,8 @@ def test_similar_drivers_cosine(careers, reference):
     assert np.allclose(sims, sims_p, atol=1e-7)
 
 
-def test_batch_matches_single(careers, reference):
-    pdf, _, _, _, P = reference
+def test_batch_matches_single(careers, numpy_model):
+    pdf, _, _, _, P = numpy_model
     ids = pdf["driver_id"].to_list()
     names = pdf["name"].to_list()
     batch = Si.similar_drivers_batch(careers).collect()
