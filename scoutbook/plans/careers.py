@@ -16,6 +16,7 @@ from scoutbook.operators.correlation import correlation_matrix, correlations_wit
 from scoutbook.operators.profiling import approx_quantiles, column_info, describe, missing_audit, to_long
 from scoutbook.operators.ranking import global_index
 from scoutbook.operators.splits import hash_split
+from scoutbook.sources.storage import new_run_dir, publish
 from scoutbook.sources.tables import CAREER_FIGURES, read_table
 
 #: Figures that are whole numbers (counts, years, flags); the rest are decimals.
@@ -195,7 +196,8 @@ def _careers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_load_driver_careers(spark, folder):
-    return typed_careers(_careers(spark, folder))
+    """Typed careers, written as a table."""
+    return publish(typed_careers(_careers(spark, folder)), new_run_dir(spark, "careers_typed"))
 
 
 def run_driver_null_audit(spark, folder):

@@ -43,3 +43,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a parquet table at ``path`` and return the stored table."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
