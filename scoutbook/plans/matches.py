@@ -75,28 +75,36 @@ def side_rows(matches: DataFrame) -> DataFrame:
 
     Team names are trimmed of Unicode white space and lower-cased. Built with
     ``inline`` over a two-element array: a narrow projection, no shuffle.
+    Figures whose columns ``matches`` does not carry are null, so each table
+    can read only the columns it uses.
     """
-    code = half_time_code()
-    full_time = half_time_code("full_time_result")
+    present = set(matches.columns)
+
+    def col(name: str) -> Column:
+        return F.col(name) if name in present else F.lit(None).cast(MATCH_RESULTS[name].dataType)
+
+    code = half_time_code(col("half_time_result"))
+    full_time = half_time_code(col("full_time_result"))
 
     def side(s: str, o: str) -> Column:
         return F.struct(
             F.lit(s).alias("side"),
             norm_name(f"{s}_team").alias("team"),
             norm_name(f"{o}_team").alias("opponent"),
-            F.col(f"{s}_goals").alias("goals_for"),
-            F.col(f"{o}_goals").alias("goals_against"),
-            F.col(f"{s}_shots").alias("shots"),
-            F.col(f"{s}_on_target").alias("on_target"),
-            F.col(f"{s}_fouls").alias("fouls"),
-            F.col(f"{s}_yellows").alias("yellows"),
-            F.col(f"{s}_reds").alias("reds"),
+            col(f"{s}_goals").alias("goals_for"),
+            col(f"{o}_goals").alias("goals_against"),
+            col(f"{s}_shots").alias("shots"),
+            col(f"{s}_on_target").alias("on_target"),
+            col(f"{s}_fouls").alias("fouls"),
+            col(f"{s}_yellows").alias("yellows"),
+            col(f"{s}_reds").alias("reds"),
             half_time_points(code, s).alias("ht_points"),
             half_time_points(full_time, s).alias("ft_points"),
         )
 
     return matches.select(
-        "match_id", "league", "season", "match_date", F.inline(F.array(side("home", "away"), side("away", "home")))
+        "match_id", "league", "season", col("match_date").alias("match_date"),
+        F.inline(F.array(side("home", "away"), side("away", "home"))),
     )
 
 
@@ -108,6 +116,18 @@ def team_match_facts(results: DataFrame) -> DataFrame:
     )
 
 
+def _sides(results: DataFrame, *figures: str) -> DataFrame:
+    """Side rows of the current matches, carrying only the named source columns."""
+    base = ["league", "season", "home_team", "away_team"]
+    return side_rows(current_matches(results, base + list(figures)))
+
+
+_SHOTS = ("home_shots", "away_shots", "home_on_target", "away_on_target")
+_CARDS = ("home_fouls", "away_fouls", "home_yellows", "away_yellows")
+_GOALS = ("home_goals", "away_goals")
+_HALF_TIME = ("half_time_result",)
+
+
 def _is_home() -> Column:
     return F.col("side") == "home"
 
@@ -134,7 +154,7 @@ def _accuracy(on_target: str, shots: str) -> Column:
 
 def team_shot_accuracy(results: DataFrame) -> DataFrame:
     """100 × shots on target / shots per team season, home and away apart."""
-    agg = _team_aggregates(side_rows(current_matches(results, SIDE_COLUMNS)))
+    agg = _team_aggregates(_sides(results, *_SHOTS))
     return agg.select(
         *TEAM_KEY,
         _accuracy("home_on_target", "home_shots").alias("home_accuracy"),
@@ -144,33 +164,33 @@ def team_shot_accuracy(results: DataFrame) -> DataFrame:
 
 def team_fouls_per_card(results: DataFrame) -> DataFrame:
     """Own fouls per own yellow card per team season, both sides together."""
-    agg = _team_aggregates(side_rows(current_matches(results, SIDE_COLUMNS)))
+    agg = _team_aggregates(_sides(results, *_CARDS))
     return agg.select(*TEAM_KEY, "fouls", "yellows", round_ratio("fouls", "yellows", 2).alias("fouls_per_card"))
 
 
 def team_clean_sheets(results: DataFrame) -> DataFrame:
     """Matches without conceding per team season; teams without one are absent."""
-    agg = _team_aggregates(side_rows(current_matches(results, SIDE_COLUMNS)))
+    agg = _team_aggregates(_sides(results, *_GOALS))
     return agg.where(F.col("clean_sheets") > 0).select(*TEAM_KEY, "clean_sheets")
 
 
 def half_time_table(results: DataFrame) -> DataFrame:
     """Full half-time league table: points and rank of every team season."""
-    agg = _team_aggregates(side_rows(current_matches(results, SIDE_COLUMNS)))
+    agg = _team_aggregates(_sides(results, *_HALF_TIME))
     ranked = with_rank(agg, ["league", "season"], [F.col("ht_points").desc(), F.col("team").asc()])
     return ranked.select(*TEAM_KEY, F.col("ht_points").alias("points"), F.col("rank").cast("int"))
 
 
 def half_time_standings(results: DataFrame, k: int = 4) -> DataFrame:
     """Top ``k`` of each league-season table on half-time results."""
-    agg = _team_aggregates(side_rows(current_matches(results, SIDE_COLUMNS)))
+    agg = _team_aggregates(_sides(results, *_HALF_TIME))
     top = top_k_per_group(agg, ["league", "season"], [F.col("ht_points").desc(), F.col("team").asc()], k)
     return top.select("league", "season", F.col("rank").cast("int"), "team", F.col("ht_points").alias("points"))
 
 
 def season_team_report(results: DataFrame) -> DataFrame:
     """All team tables side by side, one row per team season."""
-    agg = _team_aggregates(side_rows(current_matches(results, SIDE_COLUMNS)))
+    agg = _team_aggregates(_sides(results, *_SHOTS, *_CARDS, *_GOALS, *_HALF_TIME))
     ranked = with_rank(agg, ["league", "season"], [F.col("ht_points").desc(), F.col("team").asc()], "ht_rank")
     return ranked.select(
         *TEAM_KEY,
@@ -192,7 +212,7 @@ def full_time_standings(results: DataFrame) -> DataFrame:
     in no column but goals. Ranked by points, goal difference and goals
     scored (all descending), then team name.
     """
-    sides = side_rows(current_matches(results, SIDE_COLUMNS))
+    sides = _sides(results, *_GOALS, "full_time_result")
     pts = F.col("ft_points")
     agg = sides.groupBy(*TEAM_KEY).agg(
         F.count(pts).alias("played"),
