@@ -203,10 +203,14 @@ _PARTIAL = T.StructType(
 )
 
 
-def _partial_top_k(target_ids: np.ndarray, target_units: np.ndarray, k: int, block: int = 256):
-    """Per task: the best ``k`` (similarity desc, driver_id asc) per target."""
+def _partial_top_k(targets, k: int, block: int = 256):
+    """Per task: the best ``k`` (similarity desc, driver_id asc) per target.
+
+    ``targets`` is a broadcast (or plain) pair of arrays: ids and unit profiles.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        target_ids, target_units = targets.value if hasattr(targets, "value") else targets
         kept_ids = [np.empty(0, dtype=np.int64) for _ in range(len(target_ids))]
         kept_sim = [np.empty(0) for _ in range(len(target_ids))]
         for pdf in batches:
@@ -267,7 +271,8 @@ def similar_to_many(profiles: DataFrame, targets: DataFrame, k: int = 10, chunk:
             continue
         ids = np.array([r["driver_id"] for r in rows], dtype=np.int64)
         units = np.array([r["unit"] for r in rows], dtype=np.float64)
-        parts.append(candidates.mapInPandas(_partial_top_k(ids, units, k), _PARTIAL))
+        shared = spark.sparkContext.broadcast((ids, units))
+        parts.append(candidates.mapInPandas(_partial_top_k(shared, k), _PARTIAL))
     if not parts:
         return spark.createDataFrame([], "target_id bigint, rank int, driver_id bigint, similarity double")
     partial = parts[0]
