@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from scoutbook.plans import careers as C
 from scoutbook.plans import models as Mo
