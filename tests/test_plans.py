@@ -75,3 +75,27 @@ def test_sheet_jobs_read_only_needed_columns(spark, small):
 def test_alias_lookup_is_broadcast(spark, small):
     df = P.position_canonical(read_table(spark, small, "player_profiles"), read_table(spark, small, "position_aliases"))
     assert "BroadcastHashJoin" in plan(df)
+
+
+def test_hot_key_collapses_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from scoutbook.operators.versions import latest_by
+
+    # made-up versions: key 0 holds a third of all rows
+    n = 30000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("k"),
+        F.col("id").alias("t"),
+        F.concat(F.lit("v"), F.col("id").cast("string")).alias("v"),
+    ).repartition(6)
+    latest = latest_by(df, ["k"], "t")
+    text = plan(latest)
+    # the partial aggregate sits below the exchange
+    tree = text.split("\n\n")[0]
+    lines = [line.strip(" +-:") for line in tree.splitlines()]
+    exchange = next(i for i, line in enumerate(lines) if line.startswith("Exchange"))
+    assert any("Aggregate" in line for line in lines[exchange + 1:])
+    rows = {r.k: (r.t, r.v) for r in latest.collect()}
+    assert rows[0] == (n - 3, f"v{n - 3}")
+    assert len(rows) == 1 + (n - n // 3)
