@@ -337,6 +337,16 @@ def cluster_centroids(careers: DataFrame) -> DataFrame:
     return careers.sparkSession.createDataFrame(rows, "cluster int, feature string, value double")
 
 
+def cluster_profile(careers: DataFrame) -> DataFrame:
+    """Per cluster: drivers, champions and the mean of each clustering feature."""
+    c = cluster_drivers(careers)
+    return c.assigned.groupBy(F.col("cluster").cast("int").alias("cluster")).agg(
+        F.count(F.lit(1)).alias("drivers"),
+        F.count_if(F.col("champion") == 1).alias("champions"),
+        *[F.avg(f).alias(f"mean_{f}") for f in CLUSTER_FEATURES],
+    )
+
+
 def cluster_silhouette(careers: DataFrame) -> DataFrame:
     """Mean silhouette of the assignment under squared Euclidean distance."""
     c = cluster_drivers(careers)
@@ -417,5 +427,9 @@ def run_driver_cluster_centroids(spark, folder):
     return cluster_centroids(_careers(spark, folder))
 
 
+def run_driver_cluster_profile(spark, folder):
+    return cluster_profile(_careers(spark, folder))
+
+
 def run_driver_cluster_silhouette(spark, folder):
     return cluster_silhouette(_careers(spark, folder))

@@ -163,3 +163,15 @@ def test_kept_model_scores_the_same(spark, careers, prospects):
     a = sorted((r.driver_id, r.probability) for r in prospects.scored.collect())
     b = sorted((r.driver_id, r.probability) for r in again.collect())
     assert a == b
+
+
+def test_cluster_profile_matches_assignment(careers):
+    run = Mo.cluster_drivers(careers)
+    pdf = run.assigned.select("cluster", "champion", *C.CLUSTER_FEATURES).toPandas()
+    got = {r.cluster: r for r in Mo.cluster_profile(careers).collect()}
+    assert sum(r.drivers for r in got.values()) == len(pdf)
+    for cluster, grp in pdf.groupby("cluster"):
+        r = got[int(cluster)]
+        assert r.drivers == len(grp) and r.champions == int((grp["champion"] == 1).sum())
+        for f in C.CLUSTER_FEATURES:
+            assert abs(r[f"mean_{f}"] - grp[f].mean()) < 1e-9 * max(1.0, abs(grp[f].mean()))
