@@ -246,7 +246,8 @@ def rule_checks(late_after_days: int = LATE_AFTER_DAYS) -> dict[str, Column]:
         "bad_half_time": F.coalesce(~code.isin("H", "D", "A"), F.lit(False)),
         "same_team": F.coalesce(norm_name("home_team") == norm_name("away_team"), F.lit(False)),
         "late": F.coalesce(
-            F.col("received_at") > F.col("match_date") + F.make_interval(days=F.lit(late_after_days)),
+            # an exact duration, independent of the session's time zone
+            F.col("received_at") > F.col("match_date") + F.make_dt_interval(days=F.lit(late_after_days)),
             F.lit(False),
         ),
     }
