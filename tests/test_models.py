@@ -175,3 +175,21 @@ def test_cluster_profile_matches_assignment(careers):
         assert r.drivers == len(grp) and r.champions == int((grp["champion"] == 1).sum())
         for f in C.CLUSTER_FEATURES:
             assert abs(r[f"mean_{f}"] - grp[f].mean()) < 1e-9 * max(1.0, abs(grp[f].mean()))
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+@pytest.mark.parametrize("name", ["champion_label_index", "driver_feature_vectors"])
+def test_label_and_vectors_against_sql(spark, request, scale, name):
+    from tests.conftest import assert_same_rows, duck_rows, expected
+
+    folder = request.getfixturevalue(scale)
+    careers = read_table(spark, folder, "driver_careers")
+    job = Mo.label_index if name == "champion_label_index" else Mo.feature_vectors
+    got = job(careers)
+    if name == "driver_feature_vectors":
+        got = got.selectExpr("driver_id", "to_json(features) AS features", "label")
+        want = [(d, str([float(x) for x in f]).replace(" ", ""), l) for d, f, l in duck_rows(folder, expected(name))]
+        got_rows = [(r.driver_id, r.features, r.label) for r in got.collect()]
+        assert sorted(got_rows) == sorted(want)
+    else:
+        assert_same_rows(got, duck_rows(folder, expected(name)))

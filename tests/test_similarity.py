@@ -112,3 +112,12 @@ def test_batch_chunks_agree(careers):
     assert [(r.target_id, r.rank, r.driver_id) for r in sorted(one, key=key)] == [
         (r.target_id, r.rank, r.driver_id) for r in sorted(many, key=key)
     ]
+
+
+@pytest.mark.parametrize("scale", ["small", "odd"])
+def test_standardize_against_sql(spark, request, scale):
+    from tests.conftest import assert_same_rows, duck_rows, expected
+
+    folder = request.getfixturevalue(scale)
+    got = Si.standardized(read_table(spark, folder, "driver_careers")).drop("name")
+    assert_same_rows(got, duck_rows(folder, expected("standardize_driver_features")), places=8)
