@@ -45,6 +45,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The parquet table at ``path``, or an empty table when nothing was written yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a parquet table at ``path`` and return the stored table."""
     write_table(df, path)
