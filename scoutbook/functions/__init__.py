@@ -5,8 +5,18 @@ functions, so it runs inside whole-stage code generation with no Python in
 the data path.
 """
 
+from scoutbook.functions.numbers import ratio_units, round_half_up, round_ratio
+from scoutbook.functions.profiles import bmi, bmi_band, club_goals, debut_club, debut_year, height_m, weight_kg
+from scoutbook.functions.sheets import (
+    accuracy_readable,
+    minutes_readable,
+    played_flag,
+    whole_accuracy,
+    whole_minutes,
+)
 from scoutbook.functions.text import (
     WHITESPACE,
+    WHITESPACE_CHARS,
     first_token,
     is_decimal,
     last_token,
@@ -15,18 +25,30 @@ from scoutbook.functions.text import (
     to_integer,
     utrim,
 )
-from scoutbook.functions.numbers import round_half_up, round_ratio, ratio_units
 
 __all__ = [
     "WHITESPACE",
+    "WHITESPACE_CHARS",
+    "accuracy_readable",
+    "bmi",
+    "bmi_band",
+    "club_goals",
+    "debut_club",
+    "debut_year",
     "first_token",
+    "height_m",
     "is_decimal",
     "last_token",
+    "minutes_readable",
     "norm_name",
+    "played_flag",
+    "ratio_units",
+    "round_half_up",
+    "round_ratio",
     "to_decimal",
     "to_integer",
     "utrim",
-    "round_half_up",
-    "round_ratio",
-    "ratio_units",
+    "weight_kg",
+    "whole_accuracy",
+    "whole_minutes",
 ]
