@@ -257,8 +257,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
     crowds = publish(crowds.select("key", "head", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), f"{folder}/crowds")
     seats = met.join(crowds, "key").select("id", "key", "head", "blocks", F.pmod(F.xxhash64("id", "key"), F.col("blocks")).alias("block"))
     seats = publish(seats, f"{folder}/seats")
-    candidates = texts.join(seats.select("id").distinct(), "id", "left_semi")
-    weighed = publish(_weighed(candidates, frequencies).dropDuplicates(["id"]), f"{folder}/weighed")
+    # candidates grow with the corpus: a merge join at every size, never a broadcast
+    candidates = texts.join(seats.select("id").distinct().hint("merge"), "id", "left_semi")
+    weighed = publish(_weighed(candidates, frequencies), f"{folder}/weighed")
 
     def compare(places: DataFrame, name: str) -> DataFrame:
         tasks = places.select("id", F.xxhash64("key", "block").alias("task")).join(weighed, "id")
