@@ -7,7 +7,7 @@ collapsed on the map side instead of landing whole in one task.
 """
 
 from scoutbook.operators.correlation import correlation_matrix, correlations_with
-from scoutbook.operators.joins import join_small, order_by_list
+from scoutbook.operators.joins import order_by_list
 from scoutbook.operators.profiling import (
     approx_quantiles,
     column_info,
@@ -31,7 +31,6 @@ __all__ = [
     "global_index",
     "hash_split",
     "hash_uniform",
-    "join_small",
     "latest_by",
     "missing_audit",
     "order_by_list",

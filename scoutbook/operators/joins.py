@@ -1,38 +1,12 @@
-"""Joins against small tables.
-
-``join_small`` broadcasts the small side only after checking that it really is
-small; beyond the bound it falls back to a shuffled join, so a lookup table
-that grows with the data cannot exhaust executor memory.
-"""
+"""Joins against listed keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of rows broadcast by ``join_small``.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return small.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` when its size allows."""
-    if fits_broadcast(small, max_rows):
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
 
 def order_by_list(df: DataFrame, key: str, values: Sequence[str], ordinal: str = "ordinal") -> DataFrame:
     """Exactly the listed keys, in list order, numbered from 1.

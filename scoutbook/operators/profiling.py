@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoutbook.operators.joins import join_small
 from scoutbook.operators.ranking import global_index
 
 
@@ -102,7 +101,7 @@ def exact_quantiles(
         .withColumn("_hi", F.ceil("_pos").cast("bigint"))
     )
     wanted = targets.select(group, F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
-    picked = join_small(ranked, wanted, [group, "_r"], "left_semi")
+    picked = ranked.join(wanted, [group, "_r"], "left_semi")
     lo = picked.select(group, F.col("_r").alias("_lo"), F.col(value).alias("_vlo"))
     hi = picked.select(group, F.col("_r").alias("_hi"), F.col(value).alias("_vhi"))
     out = targets.join(lo, [group, "_lo"]).join(hi, [group, "_hi"])
@@ -113,6 +112,12 @@ def exact_quantiles(
     return out.select(group, "p", interpolated.alias(value))
 
 
+def _named(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The given column names, one row each: position, feature."""
+    names = F.posexplode(F.array(*[F.lit(c) for c in cols])).alias("position", "feature")
+    return df.sparkSession.range(1).select(names)
+
+
 def describe(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quantiles and max per column.
 
@@ -130,14 +135,14 @@ def describe(df: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.25,
     names = [f"q{int(round(p * 100))}" for p in probs]
     wide = q.groupBy("feature").pivot("p", [float(p) for p in probs]).agg(F.first("value"))
     wide = wide.select("feature", *[F.col(f"`{float(p)}`").alias(n) for p, n in zip(probs, names)])
-    order = {c: i for i, c in enumerate(cols)}
-    ordinal = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(order[c]))])
+    # a column without values has a row too
+    count = F.coalesce("count", F.lit(0)).alias("count")
     return (
-        stats.join(wide, "feature", "left")
-        .select("feature", "count", "mean", "stddev", "min", *names, "max")
-        .withColumn("_o", ordinal[F.col("feature")])
-        .orderBy("_o")
-        .drop("_o")
+        _named(df, cols)
+        .join(stats, "feature", "left")
+        .join(wide, "feature", "left")
+        .orderBy("position")
+        .select("feature", count, "mean", "stddev", "min", *names, "max")
     )
 
 
@@ -151,4 +156,5 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]
     arr = F.percentile_approx("value", F.array(*[F.lit(float(p)) for p in probs]), accuracy)
     sk = long.groupBy("feature").agg(arr.alias("_q"))
     pairs = F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("_q").alias("value"))
-    return sk.select("feature", F.inline(pairs)).select("feature", F.col("p").cast("double"), F.col("value").cast("double"))
+    every = _named(df, cols).join(sk, "feature", "left").withColumn("_q", F.coalesce("_q", F.array()))
+    return every.select("feature", F.inline(pairs)).select("feature", F.col("p").cast("double"), F.col("value").cast("double"))

@@ -46,19 +46,10 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
 def top_k_distinct(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` distinct rows by ``order``, numbered from 1.
 
-    Rows equal on the order keys must be identical copies. Instead of
-    deduplicating the whole table, it takes the first ``m`` rows by a
-    distributed take-ordered (``m`` starts at ``k`` and grows fourfold) until
-    they hold ``k`` distinct rows or the table is exhausted; only those ``m``
-    rows are deduplicated.
+    Copies collapse in each task before the shuffle, and only the first ``k``
+    rows of each task take part in the final order.
     """
-    m = k
-    while True:
-        head = df.orderBy(*order).limit(m)
-        distinct = head.distinct()
-        if distinct.count() >= k or head.count() < m:
-            return top_k(distinct, order, k, rank_col)
-        m *= 4
+    return top_k(df.distinct(), order, k, rank_col)
 
 
 def global_index(df: DataFrame, order: Sequence[Column], index_col: str = "index") -> DataFrame:

@@ -272,25 +272,25 @@ def validation_report(results: DataFrame, late_after_days: int = LATE_AFTER_DAYS
     """Per league-season and rule: current matches breaking it and their versions.
 
     ``versions`` counts the distinct ``received_at`` values delivered for those
-    matches. Copies collapse in a first aggregation on (match, received_at),
-    and the second aggregation both picks the current version and counts the
-    versions, so no join is needed.
+    matches; a time that several of them share counts once. One aggregation per
+    match picks the current version and gathers its few delivery times, so no
+    join is needed.
     """
-    distinct_versions = results.dropDuplicates(["match_id", "received_at"])
-    per_match = distinct_versions.groupBy("match_id").agg(
+    per_match = results.groupBy("match_id").agg(
         F.max_by(
             F.struct(*[c for c in MATCH_RESULTS.fieldNames() if c != "match_id"]), F.col("received_at")
         ).alias("_v"),
-        F.count(F.lit(1)).alias("versions"),
+        F.collect_set("received_at").alias("_times"),
     )
-    current = per_match.select("match_id", "_v.*", "versions")
+    current = per_match.select("match_id", "_v.*", "_times")
     checks = rule_checks(late_after_days)
     broken = F.filter(
         F.array(*[F.when(checks[r], F.lit(r)) for r in RULES]), lambda x: x.isNotNull()
     )
-    flagged = current.select("league", "season", "versions", F.explode(broken).alias("rule"))
-    return flagged.groupBy("league", "season", "rule").agg(
-        F.count(F.lit(1)).alias("matches"), F.sum("versions").cast("bigint").alias("versions")
+    flagged = current.select("league", "season", "match_id", "_times", F.explode(broken).alias("rule"))
+    timed = flagged.select("league", "season", "rule", "match_id", F.explode("_times").alias("_time"))
+    return timed.groupBy("league", "season", "rule").agg(
+        F.count_distinct("match_id").alias("matches"), F.count_distinct("_time").alias("versions")
     )
 
 

@@ -12,8 +12,10 @@ Training sets are persisted around repeated fits. Only model-sized values
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -21,7 +23,6 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvalu
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.ml.tuning import CrossValidator, TrainValidationSplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,6 +137,22 @@ def _fits_at_once(spark: SparkSession, grid_size: int, parallelism: int | None)
     return max(1, min(grid_size, spark.sparkContext.defaultParallelism))
 
 
+def grid_scores(estimator, grid: list[dict], evaluator, splits: list[tuple[DataFrame, DataFrame]], at_once: int) -> list[float]:
+    """Mean score of each setting of ``grid`` over the (training, held-out) ``splits``.
+
+    ``at_once`` fits run side by side, each thread with Spark properties of its
+    own.
+    """
+    spark = splits[0][0].sparkSession
+
+    def score(setting: dict, train: DataFrame, held_out: DataFrame) -> float:
+        return evaluator.evaluate(estimator.copy(setting).fit(train).transform(held_out))
+
+    with ThreadPoolExecutor(at_once) as pool:
+        waiting = [[pool.submit(inheritable_thread_target(spark)(score), s, *split) for split in splits] for s in grid]
+        return [sum(w.result() for w in of_setting) / len(splits) for of_setting in waiting]
+
+
 def tune_forest(careers: DataFrame, folds: int = 3, seed: int = SEED, parallelism: int | None = None) -> ForestTuning:
     """Cross-validate the forest grid by mean held-out AUC; refit the best on all training drivers.
 
@@ -144,29 +161,21 @@ def tune_forest(careers: DataFrame, folds: int = 3, seed: int = SEED, parallelis
     """
     spark = careers.sparkSession
     train, _ = cohorts(careers)
-    data = assembler().transform(train).select("features", "label").persist()
+    fold = F.pmod(F.xxhash64("driver_id", F.lit(seed)), F.lit(folds)).alias("fold")
+    data = assembler().transform(train).select("features", "label", fold).persist()
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", seed=seed)
     grid = [
         {forest.maxDepth: d, forest.maxBins: b, forest.numTrees: t} for d, b, t in FOREST_GRID
     ]
-    cv = CrossValidator(
-        estimator=forest,
-        estimatorParamMaps=grid,
-        evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"),
-        numFolds=folds,
-        seed=seed,
-        parallelism=_fits_at_once(spark, len(grid), parallelism),
-    )
-    model = cv.fit(data)
-    metrics = list(model.avgMetrics)
+    held_out = [(data.where(F.col("fold") != k), data.where(F.col("fold") == k)) for k in range(folds)]
+    evaluator = BinaryClassificationEvaluator(metricName="areaUnderROC", numBins=0)
+    metrics = grid_scores(forest, grid, evaluator, held_out, _fits_at_once(spark, len(grid), parallelism))
     # highest mean AUC; ties go to the smaller depth, bins and trees (grid order)
     best = max(range(len(grid)), key=lambda i: (metrics[i], -i))
     rows = [
         (d, b, t, float(m), i == best) for i, ((d, b, t), m) in enumerate(zip(FOREST_GRID, metrics))
     ]
-    best_model = model.bestModel
-    if metrics.index(max(metrics)) != best:
-        best_model = forest.copy(grid[best]).fit(data)
+    best_model = forest.copy(grid[best]).fit(data)
     data.unpersist()
     table = spark.createDataFrame(
         rows, "max_depth int, max_bins int, num_trees int, mean_auc double, best boolean"
@@ -201,13 +210,10 @@ def glm_diagnostics(careers: DataFrame, features=PERFORMANCE_FEATURES) -> DataFr
     s = model.summary
     terms = list(features) + ["intercept"]
     estimates = [float(c) for c in model.coefficients.toArray()] + [float(model.intercept)]
-    try:
-        se, tv, pv = s.coefficientStandardErrors, s.tValues, s.pValues
-    except Exception:
-        se = tv = pv = [None] * len(terms)
+    se, tv, pv = s.coefficientStandardErrors, s.tValues, s.pValues
     rows = [
         (
-            t, e, _f(se[i]), _f(tv[i]), _f(pv[i]), float(s.dispersion), float(s.nullDeviance),
+            t, e, float(se[i]), float(tv[i]), float(pv[i]), float(s.dispersion), float(s.nullDeviance),
             int(s.residualDegreeOfFreedomNull), float(s.deviance), int(s.residualDegreeOfFreedom), float(s.aic),
         )
         for i, (t, e) in enumerate(zip(terms, estimates))
@@ -219,10 +225,6 @@ def glm_diagnostics(careers: DataFrame, features=PERFORMANCE_FEATURES) -> DataFr
     )
 
 
-def _f(v):
-    return None if v is None else float(v)
-
-
 def glm_residuals(careers: DataFrame, features=PERFORMANCE_FEATURES) -> DataFrame:
     model, data = fit_glm(careers, features)
     fitted = model.transform(data).withColumn("fitted", F.col("prediction"))
@@ -255,21 +257,16 @@ def tune_regression(careers: DataFrame, seed: int = SPLIT_SEED, ratio: float = 0
     test = parts.where(F.col("part") == "test")
     lr = LinearRegression(featuresCol="features", labelCol="label", maxIter=10)
     grid = [{lr.regParam: r, lr.fitIntercept: i, lr.elasticNetParam: e} for r, i, e in REGRESSION_GRID]
-    tvs = TrainValidationSplit(
-        estimator=lr,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(metricName="rmse", labelCol="label"),
-        trainRatio=ratio,
-        seed=seed,
-        parallelism=_fits_at_once(spark, len(grid), parallelism),
-    )
-    model = tvs.fit(train)
-    train.unpersist()
-    metrics = list(model.validationMetrics)
+    inner = hash_split(train.drop("part"), "driver_id", (ratio, 1 - ratio), seed + 1)
+    held_out = [(inner.where("part = 'train'"), inner.where("part <> 'train'"))]
+    evaluator = RegressionEvaluator(metricName="rmse", labelCol="label")
+    metrics = grid_scores(lr, grid, evaluator, held_out, _fits_at_once(spark, len(grid), parallelism))
     best = min(range(len(grid)), key=lambda i: (metrics[i], i))
+    model = lr.copy(grid[best]).fit(train)
+    train.unpersist()
     rows = [(r, i, e, float(m), k == best) for k, ((r, i, e), m) in enumerate(zip(REGRESSION_GRID, metrics))]
     table = spark.createDataFrame(rows, "reg_param double, fit_intercept boolean, elastic_net double, rmse double, best boolean")
-    return RegressionTuning(table, model.bestModel, test)
+    return RegressionTuning(table, model, test)
 
 
 def regression_predictions(careers: DataFrame) -> DataFrame:

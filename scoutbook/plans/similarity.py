@@ -7,15 +7,14 @@ each target with every other driver:
 
 * one target: its 12 scores are read once and every driver's similarity is a
   column expression, followed by a distributed top-k;
-* many targets: the targets are broadcast in bounded chunks and each task
-  keeps only the best ``k`` candidates per target from its own rows before
-  the shuffle, so the shuffle carries ``tasks × targets × k`` rows at most
-  and no pair table is ever built.
+* many targets: blocks of targets are compared with blocks of drivers in
+  tasks of their own, which keep only the best ``k`` candidates per target, so
+  no pair table is ever built and nothing passes through the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,16 +23,12 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from scoutbook.operators.ranking import top_k, top_k_per_group
 from scoutbook.sources.storage import storage_root
 from scoutbook.plans.careers import SIMILARITY_FEATURES, rescaled_features, typed_careers
 from scoutbook.sources.tables import read_table
 
-#: Largest number of targets broadcast to the tasks at once.
-TARGET_CHUNK = 20_000
-
 
 def complete_drivers(careers: DataFrame) -> DataFrame:
     """Drivers with all twelve rescaled features present."""
@@ -194,91 +189,55 @@ def similar_to(profiles: DataFrame, target_id: int, k: int = 10) -> DataFrame:
     return best.select(F.col("rank").cast("int"), "driver_id", "name", "similarity")
 
 
-_PARTIAL = T.StructType(
-    [
-        T.StructField("target_id", T.LongType()),
-        T.StructField("driver_id", T.LongType()),
-        T.StructField("similarity", T.DoubleType()),
-    ]
-)
+_FOUND = "target_id bigint, driver_id bigint, similarity double"
 
 
-def _partial_top_k(targets, k: int, block: int = 256):
-    """Per task: the best ``k`` (similarity desc, driver_id asc) per target.
+def _best_of_blocks(k: int):
+    """Compares a block of targets with a block of drivers; keeps the best ``k`` per target."""
+
+    def compare(targets: pd.DataFrame, drivers: pd.DataFrame) -> pd.DataFrame:
+        if targets.empty or drivers.empty:
+            return pd.DataFrame({"target_id": [], "driver_id": [], "similarity": []})
+        drivers = drivers.sort_values("driver_id")
+        ids, wanted = drivers["driver_id"].to_numpy(), targets["target_id"].to_numpy()
+        units, of_targets = np.stack(drivers["unit"].to_numpy()), np.stack(targets["target_unit"].to_numpy())
+        similarity = np.zeros((len(wanted), len(ids)))
+        for j in range(units.shape[1]):  # a fixed order of summation, for reproducible values
+            similarity += of_targets[:, j : j + 1] * units[:, j]
+        similarity = np.where(wanted[:, None] == ids, -np.inf, similarity * 100.0)
+        # a stable sort leaves the smaller id first among equals
+        best = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
+        found = pd.DataFrame({
+            "target_id": np.repeat(wanted, best.shape[1]),
+            "driver_id": ids[best].ravel(),
+            "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
+        })
+        return found[found["similarity"] > -np.inf]
+
+    return compare
 
-    ``targets`` is a broadcast (or plain) pair of arrays: ids and unit profiles.
-    """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        target_ids, target_units = targets.value if hasattr(targets, "value") else targets
-        kept_ids = [np.empty(0, dtype=np.int64) for _ in range(len(target_ids))]
-        kept_sim = [np.empty(0) for _ in range(len(target_ids))]
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            ids = pdf["driver_id"].to_numpy(dtype=np.int64)
-            units = np.stack(pdf["unit"].to_numpy())
-            for start in range(0, len(target_ids), block):
-                stop = min(start + block, len(target_ids))
-                tb = target_units[start:stop]
-                # fixed summation order, term by term, for reproducible values
-                sims = np.zeros((len(ids), stop - start))
-                for j in range(units.shape[1]):
-                    sims = sims + units[:, j : j + 1] * tb[:, j][None, :]
-                sims = sims * 100.0
-                for c in range(stop - start):
-                    t = start + c
-                    mask = ids != target_ids[t]
-                    cand_ids = np.concatenate([kept_ids[t], ids[mask]])
-                    cand_sim = np.concatenate([kept_sim[t], sims[mask, c]])
-                    if len(cand_ids) > k:
-                        order = np.lexsort((cand_ids, -cand_sim))[:k]
-                        cand_ids, cand_sim = cand_ids[order], cand_sim[order]
-                    kept_ids[t], kept_sim[t] = cand_ids, cand_sim
-        frames = [
-            pd.DataFrame({"target_id": np.full(len(kept_ids[t]), target_ids[t], dtype=np.int64),
-                          "driver_id": kept_ids[t], "similarity": kept_sim[t]})
-            for t in range(len(target_ids)) if len(kept_ids[t])
-        ]
-        if frames:
-            yield pd.concat(frames, ignore_index=True)
-
-    return run
-
-
-def similar_to_many(profiles: DataFrame, targets: DataFrame, k: int = 10, chunk: int = TARGET_CHUNK) -> DataFrame:
+def similar_to_many(profiles: DataFrame, targets: DataFrame, k: int = 10, block: int = 2_000) -> DataFrame:
     """For each target, its ``k`` most similar other drivers.
 
-    ``targets`` holds ``driver_id`` values. Targets are processed in chunks of
-    at most ``chunk`` so the broadcast stays bounded however many there are.
+    ``targets`` holds ``driver_id`` values. Targets and drivers are dealt into
+    blocks of about ``block`` rows, and every pair of blocks is compared in a
+    task of its own, which hands on the best ``k`` per target.
     """
-    spark = profiles.sparkSession
     candidates = profiles.where(F.col("unit").isNotNull()).select("driver_id", "unit")
-    tgt = targets.select("driver_id").distinct().join(candidates, "driver_id")
-    n_targets = tgt.count()
-    n_chunks = max(1, -(-n_targets // chunk))
-    if n_chunks > 1:
-        # every chunk scans the candidates: write them once to the shared
-        # checkpoint folder instead of deriving them again per chunk
-        storage_root(spark)
-        candidates = candidates.checkpoint(eager=True)
-        tgt = targets.select("driver_id").distinct().join(candidates, "driver_id").checkpoint(eager=True)
-    tgt = tgt.withColumn("_chunk", F.pmod(F.xxhash64("driver_id"), F.lit(n_chunks)))
-    parts = []
-    for c in range(n_chunks):
-        rows = tgt.where(F.col("_chunk") == c).select("driver_id", "unit").collect()
-        if not rows:
-            continue
-        ids = np.array([r["driver_id"] for r in rows], dtype=np.int64)
-        units = np.array([r["unit"] for r in rows], dtype=np.float64)
-        shared = spark.sparkContext.broadcast((ids, units))
-        parts.append(candidates.mapInPandas(_partial_top_k(shared, k), _PARTIAL))
-    if not parts:
-        return spark.createDataFrame([], "target_id bigint, rank int, driver_id bigint, similarity double")
-    partial = parts[0]
-    for p in parts[1:]:
-        partial = partial.unionByName(p)
-    best = top_k_per_group(partial, ["target_id"], [F.col("similarity").desc(), F.col("driver_id").asc()], k)
+    wanted = candidates.join(targets.select("driver_id").distinct(), "driver_id", "left_semi")
+
+    def dealt(rows: DataFrame, own: str) -> tuple[DataFrame, int]:
+        blocks = max(1, -(-rows.count() // block))
+        return rows.withColumn(own, F.pmod(F.xxhash64("driver_id"), F.lit(blocks)).cast("int")), blocks
+
+    (wanted, target_blocks), (candidates, driver_blocks) = dealt(wanted, "of_target"), dealt(candidates, "of_driver")
+    wanted = wanted.select("of_target", F.col("driver_id").alias("target_id"), F.col("unit").alias("target_unit"))
+    wanted = wanted.withColumn("of_driver", F.explode(F.sequence(F.lit(0), F.lit(driver_blocks - 1))))
+    candidates = candidates.withColumn("of_target", F.explode(F.sequence(F.lit(0), F.lit(target_blocks - 1))))
+    pair = ["of_target", "of_driver"]
+    found = wanted.groupBy(*pair).cogroup(candidates.groupBy(*pair)).applyInPandas(_best_of_blocks(k), _FOUND)
+    best = top_k_per_group(found, ["target_id"], [F.col("similarity").desc(), F.col("driver_id").asc()], k)
     return best.select("target_id", F.col("rank").cast("int"), "driver_id", "similarity")
 
 

@@ -8,6 +8,7 @@ within a file once the file spans several splits.
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,13 @@ def read_sheet_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -
     so every other line keeps its position in the file.
     """
     base = folder.rstrip("/")
+    # paths come back as URIs, with blanks and other signs encoded
+    inside = quote(re.sub(r"^\w+:(//[^/]*)?", "", base).removeprefix("./").strip("/"), safe="/=:@!$&'()*+,;~") + "/"
     raw = spark.read.text(
         base, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern
     ).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    # File paths come back as URIs; keep the part below the folder.
-    rel = F.regexp_extract(
-        F.col("path"), r"^(?:file:)?/*" + re.escape(base.lstrip("/")) + r"/(.*)$", 1
-    )
+    below = F.substring_index("path", "/" + inside, -1)
+    rel = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
     lines = F.split(F.regexp_replace(F.col("value"), "\r\n", "\n"), "\n")
     lines = F.when(
         F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)

@@ -7,18 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from scoutbook.sources.storage import new_run_dir
 from scoutbook.sources.tables import PLAYER_PROFILES
 from scoutbook.streaming.sources import stream_files
-from scoutbook.streaming.versions import current_from_log, start_version_stream
+from scoutbook.streaming.versions import CurrentTable, start_upserts
 
-KEYS, ORDER = ["player_id"], "scraped_at"
+
+def _table(spark: SparkSession, state: str) -> CurrentTable:
+    return CurrentTable(spark, f"{state}/profiles", PLAYER_PROFILES, ["player_id"], "scraped_at")
 
 
 def stream_latest_profiles(stream: DataFrame, state: str):
     """Start the upsert stream; the table is ``latest_profiles_table(spark, state)``."""
-    return start_version_stream(stream, f"{state}/versions", f"{state}/checkpoint", KEYS, ORDER)
+    return start_upserts(stream, _table(stream.sparkSession, state), f"{state}/checkpoint")
 
 
 def latest_profiles_table(spark: SparkSession, state: str) -> DataFrame:
-    return current_from_log(spark, f"{state}/versions", PLAYER_PROFILES, KEYS, ORDER)
+    return _table(spark, state).read()
 
 
 def run_player_profiles_stream_latest(spark: SparkSession, folder: str) -> DataFrame:

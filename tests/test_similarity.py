@@ -106,8 +106,8 @@ def test_batch_matches_single(careers, numpy_model):
 def test_batch_chunks_agree(careers):
     profiles = Si.pc_profiles(careers)
     targets = profiles.where("name like '%Mar%'").select("driver_id")
-    one = Si.similar_to_many(profiles, targets, 10, chunk=100000).collect()
-    many = Si.similar_to_many(profiles, targets, 10, chunk=3).collect()
+    one = Si.similar_to_many(profiles, targets, 10, block=100000).collect()
+    many = Si.similar_to_many(profiles, targets, 10, block=700).collect()
     key = lambda r: (r.target_id, r.rank)
     assert [(r.target_id, r.rank, r.driver_id) for r in sorted(one, key=key)] == [
         (r.target_id, r.rank, r.driver_id) for r in sorted(many, key=key)
