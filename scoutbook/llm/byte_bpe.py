@@ -8,8 +8,8 @@ the bytes arrive. Two facts allow that (Berglund et al. 2024):
 * So every prefix of the input has one possible last token: the longest token
   ending there that fits the encoding of what comes before it.
 
-A state of the transducer is the text since the last emitted token together
-with that token. After each byte, tokens shared by all encodings that can
+A state of the transducer is the text since the last emitted token, together
+with what of that token can still bar a token from following it. After each byte, tokens shared by all encodings that can
 still continue are emitted; the wait is bounded by the longest token. States
 and transitions are computed when first met (lazy determinisation) and then
 looked up.
@@ -20,6 +20,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,7 +32,6 @@ from pyspark.sql import functions as F
 from scoutbook.llm.corpus import read_corpus
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-NO_TOKEN = -1
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -47,17 +47,24 @@ class Transducer:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.most_states = most_states
         self.longest = max(map(len, ranks), default=1)
-        self._starts = {token[:n] for token in ranks for n in range(1, len(token))}
         self._never = 1 << 60  # later than any merge
-        self._edges: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
+        self._starts = {token[:n] for token in ranks for n in range(1, len(token))}
+        # the first merge that a piece can have with one that begins with a given byte
+        self._meets: dict[tuple[bytes, int], int] = {}
+        for token, rank in ranks.items():
+            for n in range(1, len(token)):
+                if token[:n] in ranks and token[n:] in ranks:
+                    key = token[:n], token[n]
+                    self._meets[key] = min(rank, self._meets.get(key, rank))
+        self._edges: dict[tuple[int, int], tuple[tuple[bytes, int], ...]] = {}
         self._fits: dict[tuple[int, int], bool] = {}
         self._clear()
 
     def _clear(self) -> None:
-        # a state: (last emitted token, last tokens of the prefixes of the waiting text, waiting text)
-        self._states: list[tuple[int, tuple[int, ...], bytes]] = [(NO_TOKEN, (), b"")]
+        # a state: (edge of the last emitted token, last tokens of the prefixes of the waiting text, waiting text)
+        self._states: list[tuple[tuple[tuple[bytes, int], ...], tuple[int, ...], bytes]] = [((), (), b"")]
         self._numbers = {self._states[0]: 0}
-        self._moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self._moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # by state * 256 + byte
         self._ends: dict[int, tuple[int, ...]] = {}
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
@@ -69,73 +76,88 @@ class Transducer:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return (parts[0], parts[1]) if len(parts) == 2 else None
 
-    def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
+    def _edge(self, token: int, side: int) -> tuple[tuple[bytes, int], ...]:
         """What stands at one end of a token while it is merged: pieces, and the rank that ends each."""
         known = self._edges.get((token, side))
         if known is None:
-            piece, ends, known = self.tokens[token], self._never, []
+            piece, ends, found = self.tokens[token], self._never, []
             while piece is not None:
-                known.append((piece, ends))
+                found.append((piece, ends))
                 ends = self.ranks[piece]
                 halves = self._halves(piece)
                 piece = halves[side] if halves else None
-            self._edges[token, side] = known
+            known = self._edges[token, side] = tuple(found)
         return known
 
-    def _fit(self, left: int, right: int) -> bool:
-        """Whether ``right`` may follow ``left`` in an encoding.
+    def _may_follow(self, edge: tuple[tuple[bytes, int], ...], right: int) -> bool:
+        """Whether the token ``right`` may follow a token with this right edge in an encoding.
 
         It may not if, at some moment of merging both, the pieces on either
         side of their border have a merge of lower rank than the merges that
         would end these pieces. Of equal ranks the leftmost merge comes first.
         """
-        if left == NO_TOKEN:
-            return True
+        return not edge or not any(
+            self.ranks.get(a + b, self._never) < a_ends and self.ranks[a + b] <= b_ends
+            for a, a_ends in edge
+            for b, b_ends in self._edge(right, 0)
+        )
+
+    def _fit(self, left: int, right: int) -> bool:
+        """Whether ``right`` may follow ``left`` in an encoding."""
         known = self._fits.get((left, right))
         if known is None:
             if len(self._fits) >= 4 * self.most_states:
                 self._fits.clear()
-            known = self._fits[left, right] = not any(
-                self.ranks.get(a + b, self._never) < a_ends and self.ranks[a + b] <= b_ends
-                for a, a_ends in self._edge(left, 1)
-                for b, b_ends in self._edge(right, 0)
-            )
+            known = self._fits[left, right] = self._may_follow(self._edge(left, 1), right)
         return known
 
-    def _path(self, lasts: tuple[int, ...], end: int) -> list[int]:
+    def _path(self, lasts: tuple[int, ...], end: int) -> tuple[int, ...]:
         """Tokens of the first ``end`` waiting bytes, from the last tokens of their prefixes."""
         found = []
         while end:
             found.append(lasts[end - 1])
             end -= len(self.tokens[lasts[end - 1]])
-        return found[::-1]
+        return tuple(found[::-1])
+
+    def _settled(self, lasts: tuple[int, ...], waiting: bytes) -> int:
+        """Where the encodings that may still continue part: all before it can be emitted.
+
+        An encoding may continue from the end of the waiting text, or from a
+        place where a longer token has begun.
+        """
+        shared = len(waiting)
+        for place in range(max(0, shared - self.longest), shared):
+            if waiting[place:] in self._starts:
+                while shared != place:
+                    if shared > place:
+                        shared -= len(self.tokens[lasts[shared - 1]])
+                    else:
+                        place -= len(self.tokens[lasts[place - 1]])
+                if not shared:
+                    break
+        return shared
 
     def _step(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens emitted on the way to it."""
-        emitted, lasts, waiting = self._states[number]
-        waiting += bytes([byte])
+        edge, lasts, waiting = self._states[number]
+        waiting += bytes((byte,))
         end = len(waiting)
         for start in range(max(0, end - self.longest), end):  # the longest fitting token comes first
             token = self.ranks.get(waiting[start:])
-            if token is not None and self._fit(lasts[start - 1] if start else emitted, token):
+            if token is not None and (self._fit(lasts[start - 1], token) if start else self._may_follow(edge, token)):
                 lasts += (token,)
                 break
-        # encodings that may continue: up to here, or from a place where a longer token has begun
-        open_ends = [end] + [s for s in range(max(0, end - self.longest), end) if waiting[s:] in self._starts]
-        paths = [self._path(lasts, e) for e in open_ends]
-        shared = 0
-        while all(len(p) > shared and p[shared] == paths[0][shared] for p in paths):
-            shared += 1
-        out = tuple(paths[0][:shared])
-        if out:
-            gone = sum(len(self.tokens[t]) for t in out)
-            emitted, lasts, waiting = out[-1], lasts[gone:], waiting[gone:]
-        state = (emitted, lasts, waiting)
+        out = ()
+        if settled := self._settled(lasts, waiting):
+            out = self._path(lasts, settled)
+            edge, lasts, waiting = self._edge(out[-1], 1), lasts[settled:], waiting[settled:]
+            if waiting:  # only pieces that can merge with what follows matter, so many states become one
+                edge = tuple(e for e in edge if self._meets.get((e[0], waiting[0]), self._never) < e[1])
+        state = (edge, lasts, waiting)
         if state not in self._numbers:
             self._numbers[state] = len(self._states)
             self._states.append(state)
-            self._moves.append({})
-        move = self._moves[number][byte] = (self._numbers[state], out)
+        move = self._moves[number << 8 | byte] = (self._numbers[state], out)
         return move
 
     def encode(self, word: bytes) -> list[int]:
@@ -143,16 +165,17 @@ class Transducer:
         if len(self._states) >= self.most_states:
             self._clear()
         ids: list[int] = []
-        state = 0
+        state, move = 0, self._moves.get
         for byte in word:
-            state, out = self._moves[state].get(byte) or self._step(state, byte)
+            state, out = move(state << 8 | byte) or self._step(state, byte)
             if out:
                 ids += out
         rest = self._ends.get(state)
         if rest is None:
             _, lasts, waiting = self._states[state]
-            rest = self._ends[state] = tuple(self._path(lasts, len(waiting)))
-        return ids + list(rest)
+            rest = self._ends[state] = self._path(lasts, len(waiting))
+        ids += rest
+        return ids
 
 
 class _WordIds(dict):
@@ -164,7 +187,8 @@ class _WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        ids = np.array(self.transducer.encode(word.encode()), dtype="<u4").tobytes()
+        found = self.transducer.encode(word.encode())
+        ids = struct.pack(f"<{len(found)}I", *found)
         if len(word) <= 40:
             self[word] = ids
         return ids
@@ -210,12 +234,13 @@ def bpe_round_trip(texts: DataFrame, ranks: dict[bytes, int], id_column: str = "
     One row per row of ``texts``: its id, ids (little-endian unsigned 32-bit
     integers) and decoded (bytes).
     """
-    sent = texts.sparkSession.sparkContext.broadcast(ranks)
+    # a Python worker keeps the broadcast encoder, and so all words it has met, from task to task
+    sent = texts.sparkSession.sparkContext.broadcast(ByteBpe(ranks))
     rows = texts.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     schema = rows.select(F.col("id").alias(id_column)).schema.add("ids", "binary").add("decoded", "binary")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBpe(sent.value)
+        bpe = sent.value
         for batch in batches:
             ids = [bpe.encode(value.as_py() or "") for value in batch.column("text")]
             decoded = [bpe.decode_bytes(i.tolist()) for i in ids]
