@@ -11,7 +11,7 @@ aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutbook.functions.numbers import round_ratio
@@ -137,6 +137,8 @@ def _team_aggregates(sides: DataFrame) -> DataFrame:
     home, away = _is_home(), ~_is_home()
     return sides.groupBy(*TEAM_KEY).agg(
         F.count(F.lit(1)).alias("matches"),
+        F.count_if(home).alias("home_matches"),
+        F.count_if(away & F.col("team").eqNullSafe(F.col("opponent"))).alias("against_itself"),
         F.sum(F.when(home, F.col("on_target"))).alias("home_on_target"),
         F.sum(F.when(home, F.col("shots"))).alias("home_shots"),
         F.sum(F.when(away, F.col("on_target"))).alias("away_on_target"),
@@ -204,6 +206,60 @@ def season_team_report(results: DataFrame) -> DataFrame:
     )
 
 
+def team_totals_by_level(results: DataFrame) -> DataFrame:
+    """The team figures totalled per team, per league season, per league and overall.
+
+    Sums per team season are taken first, so only these few rows are totalled
+    at each level. A match counts once wherever both of its sides meet.
+    """
+    agg = _team_aggregates(_sides(results, *_SHOTS, *_CARDS, *_GOALS, *_HALF_TIME))
+    sums = [c for c in agg.columns if c not in TEAM_KEY]
+    keys = [F.col(c) for c in TEAM_KEY]
+    league, season, team = keys
+    totals = agg.groupingSets([[league, team], [league, season], [league], []], *keys).agg(
+        F.grouping("league").alias("_no_league"),
+        F.grouping("season").alias("_no_season"),
+        F.grouping("team").alias("_no_team"),
+        *[F.sum(c).alias(c) for c in sums],
+    )
+    of_team = F.col("_no_team") == 0
+    level = F.when(of_team, "team").when(F.col("_no_season") == 0, "league_season").when(F.col("_no_league") == 0, "league")
+    return totals.select(
+        F.coalesce(level, F.lit("all")).alias("level"),
+        *TEAM_KEY,
+        F.when(of_team, F.col("matches") - F.col("against_itself")).otherwise(F.col("home_matches")).alias("matches"),
+        _accuracy("home_on_target", "home_shots").alias("home_accuracy"),
+        _accuracy("away_on_target", "away_shots").alias("away_accuracy"),
+        round_ratio("fouls", "yellows", 2).alias("fouls_per_card"),
+        "clean_sheets",
+        "ht_points",
+    )
+
+
+def season_progress(results: DataFrame) -> DataFrame:
+    """Running points, goal difference and table position of each team, match by match.
+
+    A team's position after its n-th match is among all teams after their own
+    n-th match. Matches without both goal counts are left out.
+    """
+    sides = _sides(results, "match_date", *_GOALS).where("goals_for IS NOT NULL AND goals_against IS NOT NULL")
+    played = Window.partitionBy(*TEAM_KEY).orderBy("match_date", "match_id", F.col("side").desc())
+    so_far = played.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    diff = F.col("goals_for") - F.col("goals_against")
+    points = F.when(diff > 0, 3).when(diff == 0, 1).otherwise(0)
+    running = sides.select(
+        *TEAM_KEY,
+        F.row_number().over(played).alias("match_no"),
+        "match_id",
+        F.sum(points).over(so_far).alias("points"),
+        F.sum("goals_for").over(so_far).alias("goals_for"),
+        F.sum(diff).over(so_far).alias("goal_diff"),
+    )
+    order = [F.col("points").desc(), F.col("goal_diff").desc(), F.col("goals_for").desc(), F.col("team").asc()]
+    table = Window.partitionBy("league", "season", "match_no").orderBy(*order)
+    return running.withColumn("position", F.row_number().over(table))
+
+
 def full_time_standings(results: DataFrame) -> DataFrame:
     """League table on full-time results, every team of each league-season.
 
@@ -329,6 +385,14 @@ def run_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return validation_report(_results(spark, folder))
 
 
+def run_team_totals_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    return team_totals_by_level(read_table(spark, folder, "match_results"))
+
+
+def run_season_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return season_progress(read_table(spark, folder, "match_results"))
+
+
 def run_half_time_table(spark: SparkSession, folder: str) -> DataFrame:
     return half_time_table(_results(spark, folder))
 

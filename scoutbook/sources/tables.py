@@ -57,6 +57,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "match_sheets": MATCH_SHEETS,
     "sheet_lines": SHEET_LINES,
     "player_profiles": PLAYER_PROFILES,
+    "squad_profiles": PLAYER_PROFILES,
     "position_aliases": POSITION_ALIASES,
     "driver_careers": DRIVER_CAREERS,
 }

@@ -17,7 +17,7 @@ from scoutbook.session import local_session
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "scoutbook" / "plans"
 
-TABLES = ["match_results", "match_sheets", "sheet_lines", "player_profiles", "position_aliases", "driver_careers"]
+TABLES = ["match_results", "match_sheets", "sheet_lines", "player_profiles", "squad_profiles", "position_aliases", "driver_careers"]
 
 
 def data_dir(scale: str) -> str:
