@@ -2,6 +2,7 @@
 
     python -m scoutbook plans.matches.run_season_team_report /data/football --show 20
     python -m scoutbook plans.sheets.run_player_influence_ranking /data/football --out /data/ranking
+    python -m scoutbook plans.models.run_champion_model_rescore /data/careers --set kept=/models/forest
 
 The job is any ``run_*`` function of ``scoutbook.plans`` or
 ``scoutbook.streaming``, named by its module path. It reads the tables of the
@@ -38,6 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding the <table>.parquet inputs")
     parser.add_argument("--out", help="write the result as parquet here")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a further argument of the job")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = SparkSession.getActiveSession()
@@ -45,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         from scoutbook.session import local_session
 
         spark = local_session()
-    result = job(spark, args.folder)
+    result = job(spark, args.folder, **dict(pair.split("=", 1) for pair in args.set))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

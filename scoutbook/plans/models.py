@@ -100,6 +100,12 @@ def champion_prospects(careers: DataFrame) -> ForestRun:
     return ForestRun(model, score_forest(model, score))
 
 
+def rescore_drivers(model: PipelineModel, careers: DataFrame) -> DataFrame:
+    """Scores by a kept forest for every driver with all of its features, whatever debut and title."""
+    known = typed_careers(careers).dropna(subset=list(PERFORMANCE_FEATURES))
+    return score_forest(model, known)
+
+
 def evaluate_scores(scored: DataFrame) -> DataFrame:
     """Rows, accuracy (percent, 2 places), error and exact ROC AUC of scored drivers."""
     stats = scored.agg(
@@ -359,21 +365,34 @@ def _careers(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "driver_careers")
 
 
-def keep_model(spark: SparkSession, model, name: str) -> str:
-    """Save a fitted model under the shared storage folder; return its path."""
-    path = f"{new_run_dir(spark, name)}/model"
-    model.write().overwrite().save(path)
+def keep_model(spark: SparkSession, model, name: str, path: str | None = None) -> str:
+    """Save a fitted model at ``path``, or in a new folder of the shared storage; return its path.
+
+    Fails if something is at ``path`` already.
+    """
+    path = path or f"{new_run_dir(spark, name)}/model"
+    model.write().save(path)
     return path
 
 
-def run_champion_prospects(spark, folder):
+def run_champion_prospects(spark, folder, keep_at: str | None = None):
+    """Champion scores of the scoring cohort; the fitted model is kept at ``keep_at``."""
     run = champion_prospects(_careers(spark, folder))
-    keep_model(spark, run.model, "champion_forest")
+    keep_model(spark, run.model, "champion_forest", keep_at)
     return run.scored
 
 
-def run_champion_forest_evaluation(spark, folder):
-    return evaluate_scores(champion_prospects(_careers(spark, folder)).scored)
+def run_champion_model_rescore(spark, folder, kept: str):
+    """Champion scores of all drivers by the model that an earlier run kept at ``kept``."""
+    return rescore_drivers(PipelineModel.load(kept), _careers(spark, folder))
+
+
+def run_champion_forest_evaluation(spark, folder, kept: str | None = None):
+    """Evaluation of the model kept at ``kept``; without one, a forest is fitted first."""
+    careers = _careers(spark, folder)
+    if kept is None:
+        return evaluate_scores(champion_prospects(careers).scored)
+    return evaluate_scores(score_forest(PipelineModel.load(kept), cohorts(careers)[1]))
 
 
 def run_champion_forest_tuning(spark, folder):

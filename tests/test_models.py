@@ -165,6 +165,18 @@ def test_kept_model_scores_the_same(spark, careers, prospects):
     assert a == b
 
 
+def test_kept_model_scores_all_drivers(spark, small, careers, tmp_path):
+    kept = str(tmp_path / "forest")
+    scored = {r.driver_id: r.probability for r in Mo.run_champion_prospects(spark, small, kept).collect()}
+    every = {r.driver_id: r for r in Mo.run_champion_model_rescore(spark, small, kept).collect()}
+    known = C.typed_careers(careers).dropna(subset=list(C.PERFORMANCE_FEATURES))
+    assert set(every) == {r.driver_id for r in known.select("driver_id").collect()}
+    assert {d: every[d].probability for d in scored} == scored
+    assert all(0 <= r.probability <= 1 and r.prediction == (r.probability > 0.5) for r in every.values())
+    fitted, loaded = Mo.run_champion_forest_evaluation(spark, small), Mo.run_champion_forest_evaluation(spark, small, kept)
+    assert fitted.first() == loaded.first()
+
+
 def test_cluster_profile_matches_assignment(careers):
     run = Mo.cluster_drivers(careers)
     pdf = run.assigned.select("cluster", "champion", *C.CLUSTER_FEATURES).toPandas()
