@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from scoutbook.plans import matches, players
+from scoutbook.plans import matches, player_names, players
 from tests.conftest import assert_same_rows, duck_rows, expected
 
 CASES = [
@@ -12,6 +12,7 @@ CASES = [
     ("season_progress", matches.run_season_progress),
     ("player_season_profile", players.run_player_season_profile),
     ("player_on_off_results", players.run_player_on_off_results),
+    ("unmatched_player_candidates", player_names.run_unmatched_player_candidates),
 ]
 
 
