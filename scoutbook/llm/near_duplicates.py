@@ -194,8 +194,15 @@ def _weighed(texts: DataFrame, frequencies) -> DataFrame:
     return texts.mapInArrow(weighed, schema)
 
 
-def similar_pairs(sets: list[np.ndarray], weights: list[np.ndarray], least: float = SIMILAR) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of weighted sets whose Jaccard similarity is ``least`` or more."""
+def similar_pairs(
+    sets: list[np.ndarray], weights: list[np.ndarray], own: np.ndarray, least: float = SIMILAR
+) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of weighted sets whose Jaccard similarity is ``least`` or more.
+
+    ``own`` marks the first block. If there is a second one, pairs have a set of each.
+    """
+    one_block = own.all()
+    first_block, second_block = (slice(None), slice(None)) if one_block else (own, ~own)
     sizes = [len(s) for s in sets]
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, first, column, holders = np.unique(np.concatenate(sets), return_index=True, return_inverse=True, return_counts=True)
@@ -206,14 +213,18 @@ def similar_pairs(sets: list[np.ndarray], weights: list[np.ndarray], least: floa
     place = np.full(len(holders), -1)
     place[shared] = np.arange(len(shared))
     place, weight = place[column], np.sqrt(every[first[shared]])
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    positions = np.arange(len(sets))
+    left, right = positions[first_block], positions[second_block]
+    common = np.zeros((len(left), len(right)), np.float32)
     for start in range(0, len(shared), 8_192):
         here = (place >= start) & (place < start + 8_192)
         table = np.zeros((len(sets), min(8_192, len(shared) - start)), np.float32)
         table[owner[here], place[here] - start] = weight[place[here]]
-        common += table @ table.T
-    union = total[:, None] + total[None, :] - common
-    return np.nonzero(np.triu(common >= (least - 1e-4) * union, 1))
+        common += table[first_block] @ table[second_block].T
+    union = total[left][:, None] + total[right][None, :] - common
+    similar = common >= (least - 1e-4) * union
+    i, j = np.nonzero(np.triu(similar, 1) if one_block else similar)
+    return left[i], right[j]
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,11 +234,33 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         sets = [np.frombuffer(group["elements"][int(r)].as_py(), np.uint32) for r in rows]
         weights = [np.frombuffer(group["weights"][int(r)].as_py(), np.float16) for r in rows]
-        roots = smallest_reachable(ids, *similar_pairs(sets, weights))
+        own = group["own"].to_numpy()[rows]
+        roots = smallest_reachable(ids, *similar_pairs(sets, weights, own))
         found = roots != ids
         yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(roots[found])], names=["a", "b"])
 
 
+def _block_pairs(placed: DataFrame) -> DataFrame:
+    """Deals the texts of each crowd (id, key, apart) into blocks, and these into pairs to compare.
+
+    Blocks hold either texts that are apart or others. A pair has at least one
+    block of texts apart; one may be paired with itself.
+    """
+    blocks = [F.ceil(F.count_if(which) / BLOCK).alias(name) for which, name in ((F.col("apart"), "n_apart"), (~F.col("apart"), "n_others"))]
+    dealt = placed.join(placed.groupBy("key").agg(*blocks).where("n_apart > 0"), "key")
+    spread = F.xxhash64("id", "key")
+    block = F.when(F.col("apart"), F.pmod(spread, "n_apart")).otherwise(F.col("n_apart") + F.pmod(spread, "n_others"))
+    partners = F.expr("sequence(0L, n_apart + if(apart, n_others, 0L) - 1L)")
+    met = dealt.withColumn("partners", partners).select("id", "key", block.alias("mine"), F.explode("partners").alias("partner"))
+    return met.select(
+        "id",
+        "key",
+        F.least("mine", "partner").alias("block"),
+        F.greatest("mine", "partner").alias("other"),
+        (F.col("mine") <= F.col("partner")).alias("own"),
+    )
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of texts linked by a weighted Jaccard similarity of 0.8 or more.
 
@@ -238,8 +271,10 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
 
     Candidates meet in crowds, one for each band key. A crowd is compared in
     blocks, each joined by the crowd's first text. What then is not linked to
-    that text is compared with all blocks, so no link is lost however large the
-    crowd is, and texts already known to be one group are not paired again.
+    that text is dealt into blocks of its own, and these are compared with each
+    other and with the rest, two blocks at a time. So no link is lost and no
+    task grows however large the crowd is, and texts already linked to the first
+    one are not paired again.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
@@ -262,25 +297,25 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
     weighed = publish(_weighed(candidates, frequencies), f"{folder}/weighed")
 
     def compare(places: DataFrame, name: str) -> DataFrame:
-        tasks = places.select("id", F.xxhash64("key", "block").alias("task")).join(weighed, "id")
+        tasks = places.select("id", "own", F.xxhash64("key", "block", "other").alias("task")).join(weighed, "id")
         links = tasks.repartition("task").sortWithinPartitions("task").mapInArrow(_compared, "a long, b long")
         return publish(links.distinct(), f"{folder}/{name}")
 
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    every_block = F.explode(F.expr("sequence(0L, blocks - 1L)")).alias("block")
     heads = crowds.where("blocks > 1").select(F.col("head").alias("id"), "key", every_block)
-    links = compare(seats.select("id", "key", "block").union(heads.select("id", "key", F.col("block").cast("long"))), "links")
+    within = seats.select("id", "key", "block").union(heads)
+    links = compare(within.select("*", F.col("block").alias("other"), F.lit(True).alias("own")), "links")
     groups = connected_components(links)
 
-    split = seats.where("blocks > 1")
+    split = seats.where("blocks > 1").select("id", "key")
     group_of = publish(groups, f"{folder}/groups")
     placed = split.join(group_of, "id", "left").withColumn("group", F.coalesce("component", "id"))
     head_groups = crowds.where("blocks > 1").join(group_of.withColumnRenamed("id", "head"), "head", "left")
     head_groups = head_groups.select("key", F.coalesce("component", "head").alias("head_group"))
-    apart = placed.join(head_groups, "key").where("group <> head_group")
-    apart = publish(apart.select("id", "key", every_block), f"{folder}/apart")
-    if not apart.isEmpty():
-        awaited = split.select("id", "key", "block").join(apart.select("key").distinct(), "key", "left_semi")
-        more = compare(awaited.union(apart.select("id", "key", F.col("block").cast("long"))), "more-links")
+    placed = placed.join(head_groups, "key").select("id", "key", (F.col("group") != F.col("head_group")).alias("apart"))
+    placed = publish(placed, f"{folder}/placed")
+    if not placed.where("apart").isEmpty():
+        more = compare(_block_pairs(placed), "more-links")
         group_of = publish(connected_components(links.union(more)), f"{folder}/all-groups")
 
     solved = classes.join(group_of, "id", "left").select("content", "copies", F.coalesce("component", "id").alias("component"))

@@ -8,9 +8,9 @@ import random
 import numpy as np
 import pytest
 
-from scoutbook.llm.components import connected_components
+from scoutbook.llm.components import connected_components, runs_of_key
 from scoutbook.llm.exact_duplicates import build_index, drop_exact_duplicates, exact_duplicates, split_buckets
-from scoutbook.llm.near_duplicates import BLOCK, WeightedSampler, near_duplicates
+from scoutbook.llm.near_duplicates import BLOCK, WeightedSampler, _compared, near_duplicates
 from scoutbook.llm.vector_duplicates import vector_duplicates
 
 
@@ -65,6 +65,25 @@ def test_near_duplicates_in_a_crowd_of_several_blocks(docs):
     assert {(r.component_id, r.group_size) for r in got} == {(0, len(rows))}
 
 
+def test_unlinked_texts_of_a_crowd_meet_two_blocks_at_a_time(docs, monkeypatch):
+    size = 40
+
+    def watched(batches):
+        held = list(batches)
+        most = max((group.num_rows for group in runs_of_key(iter(held), "task")), default=0)
+        assert most <= 3 * size, f"{most} texts in one task"
+        yield from _compared(iter(held))
+
+    monkeypatch.setattr("scoutbook.llm.near_duplicates.BLOCK", size)
+    monkeypatch.setattr("scoutbook.llm.near_duplicates._compared", watched)
+    template = words(4, 140)
+    texts = [template + words(100 + i, 60) for i in range(600)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    rows += [(1_000 + i, " ".join([*t[:-1], "changed"])) for i, t in enumerate(texts[:100])]
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs(rows)).collect()}
+    assert got == {i: i % 1_000 for i, _ in rows}
+
+
 def test_signatures_agree_as_often_as_texts_are_similar():
     random_ = np.random.default_rng(5)
     keys = random_.integers(1 << 63, size=300, dtype=np.uint64)
