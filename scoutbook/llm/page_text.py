@@ -7,7 +7,7 @@ window; where the sum surges above a threshold the main text begins, and it
 ends where the sum dives to nothing. All text between is kept.
 
 Elements that name themselves as something else than the article (navigation,
-adverts, forms, comments) count as lines without text.
+adverts, forms, comments) are taken out first, so they never part an article.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ BLOCKS = set(
 CODE = set("script style noscript template svg math iframe object canvas textarea".split())
 # elements that never belong to an article
 ASIDE = set("nav header footer aside form menu dialog head title button select".split())
+BODIES = {"article", "main"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # words in class, id or role that mark an element as no part of the article
 ASIDE_WORDS = re.compile(
@@ -51,17 +52,21 @@ WINDOW = 3  # lines summed
 SURGE = 40  # characters in a window where main text begins
 
 
-def page_lines(page: str) -> list[tuple[str, bool, bool]]:
-    """The lines of a page, in order: text, whether it may belong to the article, whether it is more than links.
+def page_lines(page: str) -> list[tuple[str, bool, int]]:
+    """The lines of a page that may belong to the article, in order.
+
+    Each has its text, whether that is more than links, and the number of the
+    outermost article or main element around it (0: none).
 
     Character references are decoded, white space becomes single blanks, and
     empty lines are left out. An element left open ends with the element that
     holds it.
     """
-    lines: list[tuple[str, bool, bool]] = []
+    lines: list[tuple[str, bool, int]] = []
     parts: list[str] = []
     opened: list[tuple[str, bool]] = []  # names of open blocks, and whether they are set aside
-    aside, at = 0, 0
+    aside, at, bodies = 0, 0, 0
+    body = 0  # number of the article or main element being read
     in_link = plain = False
 
     def add(text: str) -> None:
@@ -72,7 +77,8 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
     def end_line() -> None:
         nonlocal plain
         if text := " ".join(html.unescape("".join(parts)).split()):
-            lines.append((text, not aside, plain))
+            if not aside:
+                lines.append((text, plain, body))
         parts.clear()
         plain = False
 
@@ -95,6 +101,8 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
                     aside -= was_aside
                     if closed == name:
                         break
+                if not any(n in BODIES for n, _ in opened):
+                    body = 0
             elif name in BLOCKS:
                 end_line()
         elif name in BLOCKS or name in ASIDE:
@@ -105,6 +113,9 @@ def page_lines(page: str) -> list[tuple[str, bool, bool]]:
                 set_aside = name in ASIDE and not (name == "header" and any(n == "article" for n, _ in opened))
                 if not set_aside and name not in ("html", "body", "article", "main"):
                     set_aside = any(ASIDE_WORDS.search(" ".join(filter(None, n.groups()))) for n in NAMES.finditer(found["rest"]))
+                if name in BODIES and not body:
+                    bodies += 1
+                    body = bodies
                 opened.append((name, set_aside))
                 aside += set_aside
     add(page[at:])
@@ -117,12 +128,13 @@ def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str
 
     A stretch reaches from the lines of text that lead up to a surge to the next
     dive. The one with the most text wins, and those with at least a third of
-    its text stay as well. Lines of links alone count as empty, but stay within
-    a stretch. A page whose lines never surge keeps all lines that may belong
-    to an article.
+    its text stay as well. An article or main element with any of these is kept
+    from its first line of text to its last. Lines of links alone count as
+    empty, but stay within what is kept. A page whose lines never surge keeps
+    all lines that may belong to an article.
     """
     lines = page_lines(page or "")
-    sizes = [len(text) if allowed and plain else 0 for text, allowed, plain in lines]
+    sizes = [len(text) if plain else 0 for text, plain, _ in lines]
     sums = [sum(sizes[i : i + window]) for i in range(len(sizes))]
     stretches, i = [], 0
     while i < len(lines):
@@ -136,8 +148,11 @@ def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str
         else:
             i += 1
     most = max(stretches, default=(0, 0, 0))[0]
-    kept = [(a, b) for size, a, b in stretches if 3 * size >= most] or [(0, len(lines))]
-    return "\n\n".join(text for a, b in kept for text, allowed, _ in lines[a:b] if allowed)
+    kept = {i for size, a, b in stretches if 3 * size >= most for i in range(a, b)} or set(range(len(lines)))
+    for body in {lines[i][2] for i in kept if sizes[i]} - {0}:
+        own = [i for i, line in enumerate(lines) if line[2] == body and sizes[i]]
+        kept.update(range(own[0], own[-1] + 1))
+    return "\n\n".join(lines[i][0] for i in sorted(kept))
 
 
 def extract_pages(pages: DataFrame, page: str = "html") -> DataFrame:

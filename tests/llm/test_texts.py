@@ -90,6 +90,14 @@ def test_pages(spark):
     assert [r.text for r in got][:3] == [want, "", "plain"]
 
 
+@pytest.mark.parametrize("box", ["<aside><ul>%s</ul></aside>", "<ul>%s</ul>"])
+def test_boxes_do_not_end_an_article(box):
+    first, second, last = "long text " * 50, "more text " * 50, "the end " * 25
+    links = "".join(f"<li><a href=/{n}>Another page {n}</a></li>" for n in range(3))
+    text = main_text(f"<article><p>{first}<p>{second}</p>{box % links}<p>{last}</p><p>Bye.</p></article>")
+    assert [part for part in text.split("\n\n") if "page" not in part] == [first.strip(), second.strip(), last.strip(), "Bye."]
+
+
 def _arc(version, records):
     about = f"{version} 0 test\nfields\n\n".encode()
     more = b"" if version == 1 else b" 200 - - 0 file"
