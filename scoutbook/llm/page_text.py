@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +36,14 @@ CODE = set("script style noscript template svg math iframe object canvas textare
 ASIDE = set("nav header footer aside form menu dialog head title button select".split())
 BODIES = {"article", "main"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# words in class, id or role that mark an element as no part of the article
-ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer"
-    r"|header|masthead|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond"
-    r"|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
+# whole names in class, id or role that mark an element as no part of the article
+COMMENT_NAMES = re.compile(r"(?<!\S)(?:comments?|comments?-(?:area|list|section)|disqus(?:_thread)?|replies|respond)(?!\S)", re.IGNORECASE)
+HEADER_NAMES = re.compile(r"(?<!\S)(?:header|masthead)(?!\S)", re.IGNORECASE)
+ASIDE_NAMES = re.compile(
+    r"(?<!\S)(?:ads?|advert\w*|banner|breadcrumbs?|complementary|consent|contentinfo|cookies?|footer|menu|nav|navbar"
+    r"|navigation|newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|signup|social|sponsor\w*"
+    r"|subscribe|toolbar|widget|ad-(?:banner|container|slot|unit)|cookie-(?:banner|bar|consent|notice)|newsletter-signup"
+    r"|related-(?:articles|links|posts|stories)|(?:share|social)-(?:buttons|icons|links)|site-(?:footer|header|navigation))(?!\S)",
     re.IGNORECASE,
 )
 MARKUP = re.compile(
@@ -52,6 +57,31 @@ WINDOW = 3  # lines summed
 SURGE = 40  # characters in a window where main text begins
 
 
+class _Place(NamedTuple):
+    """Numbers of the elements around a line, 0 for none."""
+
+    asides: tuple[int, ...] = ()  # all that are set aside
+    body: int = 0  # outermost article or main element
+    article: int = 0  # outermost article that may be the page's own
+    foreign: bool = False  # whether articles in here are teasers or comments
+
+
+def _enter(name: str, rest: str, number: int, place: _Place) -> _Place:
+    """The place inside a new element."""
+    if name in ("html", "body"):
+        return place
+    names = " ".join(filter(None, (value for found in NAMES.finditer(rest) for value in found.groups())))
+    comments, in_header = COMMENT_NAMES.search(names), name == "header" or HEADER_NAMES.search(names)
+    if name in BODIES:
+        article = place.article or (number if name == "article" and not place.foreign else 0)
+        return place._replace(body=place.body or number, article=article)
+    by_name = comments or ASIDE_NAMES.search(names)
+    if by_name or (name in ASIDE and name != "header") or (in_header and not place.body):
+        foreign = place.foreign or bool(comments) or name in ASIDE - {"form"}
+        return place._replace(asides=(*place.asides, number), foreign=foreign)
+    return place
+
+
 def page_lines(page: str) -> list[tuple[str, bool, int]]:
     """The lines of a page that may belong to the article, in order.
 
@@ -60,13 +90,15 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
 
     Character references are decoded, white space becomes single blanks, and
     empty lines are left out. An element left open ends with the element that
-    holds it.
+    holds it. What is set aside counts all the same if the main element or the
+    longest article lies in it; articles in comments and sidebars are not meant.
     """
-    lines: list[tuple[str, bool, int]] = []
+    lines: list[tuple[str, bool, _Place]] = []
     parts: list[str] = []
-    opened: list[tuple[str, bool]] = []  # names of open blocks, and whether they are set aside
-    aside, at, bodies = 0, 0, 0
-    body = 0  # number of the article or main element being read
+    opened: list[tuple[str, _Place]] = []  # names of open blocks, and the place inside
+    around: dict[int, tuple[int, ...]] = {}  # what is set aside around each article
+    freed: set[int] = set()
+    number = at = 0
     in_link = plain = False
 
     def add(text: str) -> None:
@@ -74,11 +106,13 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
         parts.append(text)
         plain = plain or not (in_link or text.isspace() or not text)
 
+    def place() -> _Place:
+        return opened[-1][1] if opened else _Place()
+
     def end_line() -> None:
         nonlocal plain
         if text := " ".join(html.unescape("".join(parts)).split()):
-            if not aside:
-                lines.append((text, plain, body))
+            lines.append((text, plain, place()))
         parts.clear()
         plain = False
 
@@ -97,30 +131,30 @@ def page_lines(page: str) -> list[tuple[str, bool, int]]:
             if any(name == open_name for open_name, _ in opened):
                 end_line()
                 while opened:
-                    closed, was_aside = opened.pop()
-                    aside -= was_aside
-                    if closed == name:
+                    if opened.pop()[0] == name:
                         break
-                if not any(n in BODIES for n, _ in opened):
-                    body = 0
             elif name in BLOCKS:
                 end_line()
         elif name in BLOCKS or name in ASIDE:
             end_line()
             if name == "p" and opened and opened[-1][0] == "p":
-                aside -= opened.pop()[1]
+                opened.pop()
             if name not in VOID and not found["rest"].endswith("/"):
-                set_aside = name in ASIDE and not (name == "header" and any(n == "article" for n, _ in opened))
-                if not set_aside and name not in ("html", "body", "article", "main"):
-                    set_aside = any(ASIDE_WORDS.search(" ".join(filter(None, n.groups()))) for n in NAMES.finditer(found["rest"]))
-                if name in BODIES and not body:
-                    bodies += 1
-                    body = bodies
-                opened.append((name, set_aside))
-                aside += set_aside
+                number += 1
+                inside = _enter(name, found["rest"], number, place())
+                opened.append((name, inside))
+                if name == "main":
+                    freed.update(inside.asides)
+                elif inside.article == number:
+                    around[number] = inside.asides
     add(page[at:])
     end_line()
-    return lines
+    articles: Counter[int] = Counter()
+    for text, _, where in lines:
+        articles[where.article] += len(text)
+    if around:
+        freed.update(around[max(around, key=articles.__getitem__)])
+    return [(text, plain, where.body) for text, plain, where in lines if freed.issuperset(where.asides)]
 
 
 def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str:

@@ -98,6 +98,23 @@ def test_boxes_do_not_end_an_article(box):
     assert [part for part in text.split("\n\n") if "page" not in part] == [first.strip(), second.strip(), last.strip(), "Bye."]
 
 
+WRAPPERS = [
+    '<div class="content has-sidebar">%s</div>',
+    '<div class="elementor-widget elementor-widget-text-editor">%s</div>',
+    '<div class="widget"><article>%s</article></div>',
+    "<form><main>%s</main></form>",
+    '<main><div class="sidebar"><article>%s</article></div></main>',
+]
+
+
+@pytest.mark.parametrize("wrapper", WRAPPERS)
+def test_names_do_not_hide_an_article(wrapper):
+    article = f'<div class="entry-header"><h1>Headline</h1></div><p>{"long text " * 50}</p>'
+    comments = '<div id="comments"><article><p>' + "I disagree. " * 90 + "</p></article></div>"
+    teaser = "<aside><article><p>Read this other article as well, dear reader.</p></article></aside>"
+    assert main_text(wrapper % article + comments + teaser) == "Headline\n\n" + ("long text " * 50).strip()
+
+
 def _arc(version, records):
     about = f"{version} 0 test\nfields\n\n".encode()
     more = b"" if version == 1 else b" 200 - - 0 file"
