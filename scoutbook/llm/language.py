@@ -13,7 +13,6 @@ result reused.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -120,25 +119,36 @@ class LanguageModel:
 
 
 def train_language(
-    examples: DataFrame, texts_per_language: int = 300, letters_per_text: int = 1_500, repeated: int = 2
+    examples: DataFrame, texts_per_language: int = 300, words_per_language: int = 20_000, repeated: int = 2
 ) -> LanguageModel:
     """Learns each language of ``examples`` (id, text, lang); rows without text or lang are left out.
 
     A language is learned from at most ``texts_per_language`` texts, drawn by a
-    hash of the id, and at most ``letters_per_text`` characters of each. Words
-    found in fewer than ``repeated`` of these texts are left out if any others
-    are there, as labelled text often quotes other languages.
+    hash of the id and read whole. Of their words, the ``words_per_language``
+    found in the most texts are kept. Words found in fewer than ``repeated`` of
+    these texts are left out if any others are there, as labelled text often
+    quotes other languages.
     """
     known = examples.where("lang IS NOT NULL AND text IS NOT NULL")
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id", F.lit("language")), "id")
     drawn = (
-        known.select("id", "lang", F.substring("text", 1, letters_per_text).alias("text"))
+        known.select("id", "lang", "text")
         .withColumn("place", F.row_number().over(by_hash))
         .where(F.col("place") <= texts_per_language)
     )
-    found: dict[str, Counter[str]] = {}
-    for row in drawn.select("lang", "text").toLocalIterator():
-        found.setdefault(row.lang, Counter()).update(set(WORD.findall(row.text.lower())))
+
+    def different_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, text in zip(batch.column("lang"), batch.column("text")):
+                words = pa.array(sorted(set(WORD.findall(text.as_py().lower()))), pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(words), pa.string()), words], names=["lang", "word"])
+
+    counts = drawn.select("lang", "text").mapInArrow(different_words, "lang string, word string").groupBy("lang", "word").agg(F.count("*").alias("n"))
+    most_common = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    counts = counts.withColumn("place", F.row_number().over(most_common)).where(F.col("place") <= words_per_language)
+    found: dict[str, dict[str, int]] = {}
+    for row in counts.collect():
+        found.setdefault(row.lang, {})[row.word] = row.n
     samples = {}
     for lang, words in found.items():
         common = sorted(w for w, n in words.items() if n >= repeated) or sorted(words)

@@ -48,6 +48,14 @@ def test_languages(spark, docs):
     assert nobody.identify("text")[0] == "und"
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    opening = "quod erat demonstrandum " * 100
+    texts = {"en": "the ship was in the harbour", "de": "das schiff lag im hafen"}
+    rows = [(i, opening + text, lang) for i in range(3) for lang, text in texts.items()]
+    model = train_language(spark.createDataFrame(rows, "id long, text string, lang string"))
+    assert model.identify("The harbour!")[0] == "en" and model.identify("Das Schiff")[0] == "de"
+
+
 def test_toxicity_on_held_out_texts(spark, docs):
     source = random.Random(3)
     common = ["".join(source.choices("aeinrst", k=5)) for _ in range(60)]
