@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from collections import deque
 from collections.abc import Iterator
 
@@ -44,7 +45,8 @@ class WordTokenizer:
     PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
     PLAIN = re.compile(r"[!-;=-~À-ÖØ-öø-ÿ]+")  # without '<', which opens special tokens
 
-    def __init__(self, definition: str, most_words: int = 400_000):
+    def __init__(self, definition: str, most_words: int = 1_000_000):
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._model = self._tokenizer.model
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -55,13 +57,18 @@ class WordTokenizer:
         ends = [self._tokenizer.token_to_id(f"{mark}</w>") for mark in ".!?"]
         self.sentence_ends = np.array([e for e in ends if e is not None], dtype=np.uint32)
 
+    def __reduce__(self) -> tuple:
+        return WordTokenizer, (self._definition, self._most_words)
+
     def _word(self, word: str) -> bytes:
         if self.PLAIN.fullmatch(word):
             pieces = self.PIECES.findall(word.lower())
-            ids = [t.id for p in pieces for t in self._model.tokenize(p.translate(self._written))]
+            if not word.isascii():  # ASCII characters stand for their own bytes
+                pieces = [p.translate(self._written) for p in pieces]
+            ids = [t.id for p in pieces for t in self._model.tokenize(p)]
         else:
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> np.ndarray:
         if len(self._words) >= self._most_words:
@@ -73,18 +80,26 @@ class WordTokenizer:
         return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<u4")
 
 
+def merged(*places: np.ndarray) -> np.ndarray:
+    """All different places, ascending."""
+    marked = np.zeros(max((int(p.max()) for p in places if len(p)), default=-1) + 1, bool)
+    for some in places:
+        marked[some] = True
+    return np.flatnonzero(marked)
+
+
 def possible_cuts(ends: np.ndarray, sentence_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions where a window may end, ascending, and the penalty of each.
 
     ``ends`` are the ends of documents in the stream, ``sentence_ends`` those
     of sentences. Longer stretches get cuts at regular distances.
     """
-    places = np.union1d(ends, sentence_ends)
+    places = merged(ends, sentence_ends)
     before = np.concatenate([[0], places[:-1]])
     extra = np.maximum(places - before - 1, 0) // WORD_CUT_EVERY
     number = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra, extra) + 1
     inside = np.repeat(before, extra) + number * WORD_CUT_EVERY
-    cuts = np.union1d(places, inside)
+    cuts = merged(places, inside)
     penalties = np.full(len(cuts), WORD_CUT)
     penalties[np.searchsorted(cuts, sentence_ends)] = SENTENCE_CUT
     penalties[np.searchsorted(cuts, ends)] = 0
@@ -136,7 +151,7 @@ def pack_stream(documents: list[np.ndarray], sentence_tokens: np.ndarray, sequen
     windows = best_windows(cuts, penalties, sequence)
     last = windows[-2] if len(windows) > 1 else 0
     windows = np.array(windows[:-1] + split_tail(last, windows[-1], sequence))
-    piece_ends = np.union1d(ends, windows)
+    piece_ends = merged(ends, windows)
     starts = np.concatenate([[0], piece_ends[:-1]])
     document = np.searchsorted(ends, starts, side="right")
     window = np.searchsorted(windows, starts, side="right")
@@ -162,14 +177,15 @@ def pack_documents(
     two. Every task packs its own documents, in order.
     """
     json.loads(tokenizer)  # a broken definition fails here, not in every task
-    sent = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    # a Python worker keeps the broadcast tokenizer, and so all words it has met, from task to task
+    sent = documents.sparkSession.sparkContext.broadcast(WordTokenizer(tokenizer))
     rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     schema = rows.select(F.col("id").alias(id_column)).schema
     for name, kind in {"start": "long", "length": "long", "ids": "binary", "doc_tokens": "long", "sequence_id": "long", "offset": "long"}.items():
         schema = schema.add(name, kind)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(sent.value)
+        words = sent.value
         closing = np.array([END_OF_DOCUMENT], dtype="<u4")
         first_sequence = TaskContext.get().partitionId() << 40
 
