@@ -5,9 +5,9 @@ period. Periods are searched in octaves: P to 2P - 1 for each power of two P.
 An octave cuts the document into overlapping tiles whose length grows with P,
 so a tile always holds enough of a run to show its period. Every P words in a
 tile lies a boundary. From there a Z-function tells how far the words agree
-with those one period on, forwards and backwards. Only periods whose next P
-words agree are worth that; a rolling comparison of P-grams finds them, and
-tiles without any are never made.
+with those one period on, forwards and backwards. That is only worth while
+where the next 2P words come again one period on. Hashes of all such stretches
+show where, and tiles without such a place are never made.
 
 Tiles are solved by themselves, on any executor. What they find are pieces of
 runs, which are gathered by document and period and stitched together.
@@ -32,8 +32,8 @@ RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
 
 
 def number_words(words: list[bytes]) -> np.ndarray:
-    """Equal words get equal numbers."""
-    numbers = dict(zip(dict.fromkeys(words), count()))
+    """Equal words get equal numbers, from 1 on."""
+    numbers = dict(zip(dict.fromkeys(words), count(1)))
     return np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
 
 
@@ -43,31 +43,34 @@ def join_grams(grams: np.ndarray, size: int) -> np.ndarray:
 
 
 def agreeing_shifts(grams: np.ndarray, octave: int) -> tuple[np.ndarray, np.ndarray]:
-    """Boundaries, and the periods of the octave after which the next ``octave`` words come again.
+    """Boundaries whose next ``2 * octave`` words come again after a period of the octave, and that period.
 
-    ``grams`` are the hashes of all stretches of ``octave`` words.
+    ``grams`` are the hashes of all stretches of that size. In a run, such a
+    stretch first comes again after exactly the smallest period, so multiples
+    of a shorter period are not met.
     """
-    rows = len(grams) // octave
-    table = grams[: rows * octave].reshape(rows, octave)
-    row, column = np.nonzero(table[1:] == table[:-1, :1])
-    rest = grams[rows * octave :]  # the last boundary has fewer periods to look at
-    last = np.flatnonzero(rest == table[-1, 0]) if rows else rest[:0]
-    boundaries = np.concatenate([row, np.full(len(last), rows - 1)]) * octave
-    return boundaries, np.concatenate([column, last]) + octave
+    rows = -(-len(grams) // octave)
+    padded = np.zeros((rows + 1) * octave, np.uint64)
+    padded[: len(grams)] = grams
+    ahead = np.lib.stride_tricks.sliding_window_view(padded, 2 * octave)[::octave]
+    again = ahead[:, 1:] == ahead[:, :1]
+    first = again.argmax(axis=1)
+    row = np.flatnonzero(again[np.arange(len(again)), first] & (first + 1 >= octave))
+    return row * octave, first[row] + 1
 
 
 def tiles(numbers: np.ndarray, least_repeats: int, tile_words: int) -> Iterator[tuple[int, int, np.ndarray]]:
     """Octave, first word and words of each tile that may hold part of a run."""
     octave, grams = 1, numbers.astype(np.uint64)
     while octave * least_repeats <= len(numbers):
+        grams = join_grams(grams, octave)
         boundaries, _ = agreeing_shifts(grams, octave)
         if len(boundaries):
-            step, overlap = max(8 * octave, tile_words), 4 * octave
+            step, overlap = max(8 * octave, tile_words), 5 * octave
             own = boundaries // step
             before = own[boundaries % step < overlap] - 1
             for tile in np.unique(np.concatenate([own, before[before >= 0]])).tolist():
                 yield octave, tile * step, numbers[tile * step : (tile + 1) * step + overlap]
-        grams = join_grams(grams, octave)
         octave *= 2
 
 
@@ -82,20 +85,22 @@ def agreement(left: np.ndarray, right: np.ndarray) -> int:
 def solve_tile(words: np.ndarray, octave: int) -> Iterator[tuple[int, int, int]]:
     """Period, start and end of the stretches whose words equal those one period on.
 
-    Stretches of ``2 * octave`` words or fewer are left out: a run has more in
+    Stretches under ``3 * octave`` words are left out: a run has that many in
     every tile that is needed to stitch it.
     """
     grams, size = words.astype(np.uint64), 1
-    while size < octave:
+    while size <= octave:
         grams, size = join_grams(grams, size), 2 * size
     reached: dict[int, int] = {}
     for boundary, period in zip(*(found.tolist() for found in agreeing_shifts(grams, octave))):
         if reached.get(period, -1) >= boundary:
             continue
         forwards = agreement(words[boundary:], words[boundary + period :])
+        if forwards < 2 * octave:  # only the hashes were equal
+            continue
         backwards = agreement(words[:boundary][::-1], words[period : boundary + period][::-1])
         reached[period] = boundary + forwards
-        if forwards + backwards > 2 * octave:
+        if forwards + backwards >= 3 * octave:
             yield period, boundary - backwards, boundary + forwards
 
 
@@ -117,8 +122,6 @@ def _stitched(pieces: DataFrame, least_length: int, least_repeats: int) -> DataF
     length = F.col("end") - F.col("start") + F.col("period")
     runs = whole.select("key", "start", length.alias("length"), "period")
     runs = runs.where(F.col("length") >= F.greatest(F.lit(least_length), F.col("period") * least_repeats))
-    # a stretch also agrees with itself after every multiple of its period
-    runs = runs.groupBy("key", "start", "length").agg(F.min("period").alias("period"))
     listed = F.array_sort(F.collect_list(F.struct("start", "period", "length")))
     runs = runs.groupBy("key").agg(listed.alias("runs"))
     return runs.select("key", F.transform("runs", lambda r: F.struct(r["start"], r["length"], r["period"])).cast(RUNS).alias("runs"))

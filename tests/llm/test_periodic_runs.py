@@ -68,6 +68,11 @@ def test_odd_texts(docs):
     assert periodic_runs(docs([])).count() == 0
 
 
+def test_a_run_of_the_first_word_is_found_once(docs):
+    got = periodic_runs(docs([(1, "a " * 17 + "b c d e f g h i"), (2, "a b " * 19 + "c d e f g")])).orderBy("doc_id").collect()
+    assert [[tuple(run) for run in row.runs] for row in got] == [[(0, 17, 1)], [(0, 38, 2)]]
+
+
 def test_report_names_the_longest_run(docs):
     rows = run_report(docs([(1, "a b a b a b a b c d d d d d d d d"), (2, "no run")])).orderBy("doc_id").collect()
     first = rows[0]
