@@ -16,7 +16,7 @@ def _table(spark: SparkSession, state: str) -> CurrentTable:
 
 def stream_latest_profiles(stream: DataFrame, state: str):
     """Start the upsert stream; the table is ``latest_profiles_table(spark, state)``."""
-    return start_upserts(stream, _table(stream.sparkSession, state), f"{state}/checkpoint")
+    return start_upserts(stream, _table(stream.sparkSession, state).upsert, f"{state}/checkpoint")
 
 
 def latest_profiles_table(spark: SparkSession, state: str) -> DataFrame:
