@@ -12,18 +12,22 @@ Training sets are persisted around repeated fits. Only model-sized values
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator, RegressionEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoutbook.functions.numbers import round_ratio
@@ -36,7 +40,7 @@ from scoutbook.plans.careers import (
     usable,
 )
 from scoutbook.operators.splits import hash_split
-from scoutbook.sources.storage import new_run_dir
+from scoutbook.sources.storage import new_run_dir, publish, read_parquet_or_empty, storage_root, write_table
 from scoutbook.sources.tables import read_table
 
 SEED = 20240607
@@ -45,6 +49,7 @@ FOREST_GRID = [(d, b, t) for d in (2, 4, 6) for b in (20, 60) for t in (5, 20)]
 REGRESSION_GRID = [(r, i, e) for r in (0.1, 0.01) for i in (False, True) for e in (0.0, 0.5, 1.0)]
 GLM_PENALTY = 0.3
 SPLIT_SEED = 12345
+TRAINING_PARTS = 32
 KMEANS_K, KMEANS_SEED, KMEANS_ITER = 8, 123, 10
 
 # Label metadata: a binary nominal label, so models know both classes exist
@@ -76,12 +81,47 @@ class ForestRun:
     scored: DataFrame
 
 
+def in_fixed_order(drivers: DataFrame) -> DataFrame:
+    """The drivers in parts and an order that depend on their ids alone.
+
+    Spark's random draws go by partition and position, so models fitted on this
+    are the same however a cluster has split the table.
+    """
+    return drivers.repartition(TRAINING_PARTS, "driver_id").sortWithinPartitions("driver_id")
+
+
+def fingerprint(data: DataFrame, settings: object) -> str:
+    """A name for the rows of ``data``, in whatever order, together with the settings of a fit."""
+    row = F.xxhash64(*data.columns)
+    found = data.agg(F.count("*"), F.sum(row.cast("decimal(38,0)")), F.bit_xor(row)).first()
+    return hashlib.sha256(repr((tuple(found), data.columns, settings)).encode()).hexdigest()[:32]
+
+
+def fit_once(name: str, data: DataFrame, settings: object, fit: Callable[[], Model], load: Callable[[str], Model]) -> Model:
+    """The model that an earlier run kept for the same data and settings, or else a new one, then kept.
+
+    So all jobs that report on a model speak of the same one. Of models kept at
+    the same moment all later runs take the first by name. A note beside the
+    model is written last, so a half-written model is never found.
+    """
+    spark = data.sparkSession
+    folder = f"{storage_root(spark)}/{name}/{fingerprint(data, settings)}"
+
+    def kept() -> str | None:
+        return read_parquet_or_empty(spark, f"{folder}/kept", "path string").agg(F.min("path")).first()[0]
+
+    if kept() is None:
+        path = keep_model(spark, fit(), name, f"{folder}/{uuid.uuid4().hex}")
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").parquet(f"{folder}/kept")
+    return load(kept())
+
+
 def fit_forest(train: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = SEED) -> PipelineModel:
     """Feature assembly and a random forest, fitted on training drivers only."""
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth, seed=seed
     )
-    return Pipeline(stages=[assembler(), forest]).fit(train)
+    return Pipeline(stages=[assembler(), forest]).fit(in_fixed_order(train))
 
 
 def score_forest(model: PipelineModel, drivers: DataFrame) -> DataFrame:
@@ -96,7 +136,9 @@ def score_forest(model: PipelineModel, drivers: DataFrame) -> DataFrame:
 
 def champion_prospects(careers: DataFrame) -> ForestRun:
     train, score = cohorts(careers)
-    model = fit_forest(train)
+    known = train.select("driver_id", *PERFORMANCE_FEATURES, "label")
+    settings = (FOREST_TREES, FOREST_DEPTH, SEED)
+    model = fit_once("champion_forest", known, settings, lambda: fit_forest(train), PipelineModel.load)
     return ForestRun(model, score_forest(model, score))
 
 
@@ -316,10 +358,13 @@ def cluster_drivers(careers: DataFrame, k: int = KMEANS_K, seed: int = KMEANS_SE
     cond = F.lit(True)
     for f in CLUSTER_FEATURES:
         cond = cond & F.col(f).isNotNull()
-    data = assembler(CLUSTER_FEATURES).transform(t.where(cond))
+    known = t.where(cond)
+    data = assembler(CLUSTER_FEATURES).transform(known)
     km = KMeans(k=k, seed=seed, initMode="random", maxIter=iterations, featuresCol="features",
                 predictionCol="cluster", distanceMeasure="euclidean")
-    model = km.fit(data)
+    settings = (k, seed, iterations)
+    features = known.select("driver_id", *CLUSTER_FEATURES)
+    model = fit_once("driver_kmeans", features, settings, lambda: km.fit(in_fixed_order(data)), KMeansModel.load)
     return Clustering(model, model.transform(data))
 
 
@@ -350,6 +395,39 @@ def cluster_profile(careers: DataFrame) -> DataFrame:
     )
 
 
+def clustering_report(careers: DataFrame) -> DataFrame:
+    """How well each driver fits its cluster, and which other cluster is nearest.
+
+    Distances are mean squared ones to the members of a cluster, the driver
+    left out. They follow from each cluster's mean and spread, so drivers are
+    not compared in pairs. ``silhouette`` is 0 for a driver alone in its
+    cluster, or if there is no other one.
+    """
+    assigned = cluster_drivers(careers).assigned.withColumn("cluster", F.col("cluster").cast("int"))
+
+    def square_to(means: Row) -> Column:
+        return reduce(Column.__add__, [(F.col(f) - F.lit(means[f])) ** 2 for f in CLUSTER_FEATURES])
+
+    # one row per cluster
+    sizes = assigned.groupBy("cluster").agg(F.count("*").alias("size"), *[F.avg(f).alias(f) for f in CLUSTER_FEATURES]).collect()
+    near = F.coalesce(*[F.when(F.col("cluster") == c["cluster"], square_to(c)) for c in sizes], F.lit(0.0))
+    spreads = {r["cluster"]: r["spread"] for r in assigned.groupBy("cluster").agg(F.avg(near).alias("spread")).collect()}
+    own, others = F.lit(None).cast("double"), []
+    for c in sizes:
+        mean_square = square_to(c) + F.lit(spreads[c["cluster"]])
+        here = F.col("cluster") == c["cluster"]
+        if c["size"] > 1:
+            own = F.when(here, mean_square * c["size"] / (c["size"] - 1)).otherwise(own)
+        others.append(F.when(~here, F.struct(mean_square.alias("distance"), F.lit(c["cluster"]).alias("cluster"))))
+    best = F.array_min(F.filter(F.array(*others), lambda o: o.isNotNull())) if others else F.lit(None)
+    measured = assigned.select("driver_id", "name", "cluster", own.alias("own"), best.alias("next"))
+    larger = F.greatest("own", "next.distance")
+    fits = (F.col("next.distance") - F.col("own")) / larger
+    alone = F.col("own").isNull() | F.col("next").isNull() | (larger == 0)
+    silhouette = F.when(alone, 0.0).otherwise(fits).alias("silhouette")
+    return measured.select("driver_id", "name", "cluster", F.col("next.cluster").alias("next_cluster"), silhouette)
+
+
 def cluster_silhouette(careers: DataFrame) -> DataFrame:
     """Mean silhouette of the assignment under squared Euclidean distance."""
     c = cluster_drivers(careers)
@@ -376,9 +454,10 @@ def keep_model(spark: SparkSession, model, name: str, path: str | None = None) -
 
 
 def run_champion_prospects(spark, folder, keep_at: str | None = None):
-    """Champion scores of the scoring cohort; the fitted model is kept at ``keep_at``."""
+    """Champion scores of the scoring cohort; with ``keep_at`` the fitted model is also saved there."""
     run = champion_prospects(_careers(spark, folder))
-    keep_model(spark, run.model, "champion_forest", keep_at)
+    if keep_at:
+        keep_model(spark, run.model, "champion_forest", keep_at)
     return run.scored
 
 
@@ -388,7 +467,7 @@ def run_champion_model_rescore(spark, folder, kept: str):
 
 
 def run_champion_forest_evaluation(spark, folder, kept: str | None = None):
-    """Evaluation of the model kept at ``kept``; without one, a forest is fitted first."""
+    """Evaluation of the model kept at ``kept``, or else of the one that gives the champion prospects."""
     careers = _careers(spark, folder)
     if kept is None:
         return evaluate_scores(champion_prospects(careers).scored)
@@ -432,11 +511,7 @@ def run_driver_feature_vectors(spark, folder):
 
 
 def run_driver_clusters(spark, folder):
-    run = cluster_drivers(_careers(spark, folder))
-    keep_model(spark, run.model, "driver_kmeans")
-    return run.assigned.select(
-        "driver_id", "name", "champion", "podium_pct", "best_car_pct", F.col("cluster").cast("int")
-    )
+    return driver_clusters(_careers(spark, folder))
 
 
 def run_driver_cluster_centroids(spark, folder):
@@ -447,5 +522,14 @@ def run_driver_cluster_profile(spark, folder):
     return cluster_profile(_careers(spark, folder))
 
 
+def run_driver_clustering_report(spark, folder):
+    """The report per driver; the clusters' centres and the mean silhouette are written beside the model's folder."""
+    careers, out = _careers(spark, folder), new_run_dir(spark, "driver_clustering_report")
+    report = publish(clustering_report(careers), f"{out}/drivers")
+    write_table(cluster_centroids(careers), f"{out}/centres")
+    write_table(report.agg(F.avg("silhouette").alias("silhouette")), f"{out}/mean_silhouette")
+    return report
+
+
 def run_driver_cluster_silhouette(spark, folder):
     return cluster_silhouette(_careers(spark, folder))

@@ -155,6 +155,45 @@ def test_silhouette_matches_brute_force(careers):
     assert abs(got - np.mean(s)) <= 1e-9 * max(1.0, abs(np.mean(s)))
 
 
+def test_models_do_not_depend_on_the_partitions(spark, careers):
+    train, score = Mo.cohorts(careers)
+    found = []
+    for parts in (3, 8):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        shuffled = train.repartition(parts, "name")
+        scored = Mo.score_forest(Mo.fit_forest(shuffled), score).collect()
+        found.append(sorted((r.driver_id, round(r.probability, 9)) for r in scored))
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert found[0] == found[1]
+
+
+def test_jobs_share_one_clustering(spark, careers, monkeypatch):
+    first = Mo.cluster_drivers(careers)
+    monkeypatch.setattr(Mo.KMeans, "fit", lambda *_: pytest.fail("fitted again"))
+    again = Mo.cluster_drivers(careers.repartition(5))
+    assert np.array_equal(first.model.clusterCenters(), again.model.clusterCenters())
+    assert Mo.cluster_profile(careers).count() == Mo.driver_clusters(careers).select("cluster").distinct().count()
+    with pytest.raises(pytest.fail.Exception):
+        Mo.cluster_drivers(careers, iterations=3)
+
+
+def test_clustering_report_matches_all_pairs(careers):
+    pdf = Mo.cluster_drivers(careers).assigned.select("driver_id", "cluster", *C.CLUSTER_FEATURES).toPandas()
+    x, own = pdf[list(C.CLUSTER_FEATURES)].to_numpy(float), pdf["cluster"].to_numpy()
+    squares = ((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
+    got = {r.driver_id: r for r in Mo.clustering_report(careers).collect()}
+    assert len(got) == len(pdf)
+    for i, driver in enumerate(pdf["driver_id"]):
+        row, mates = got[driver], (own == own[i]).sum() - 1
+        other = {int(c): squares[i, own == c].mean() for c in set(own) if c != own[i]}
+        near = min(other, key=lambda c: (other[c], c))
+        a = squares[i, own == own[i]].sum() / mates if mates else None
+        want = (other[near] - a) / max(a, other[near]) if mates else 0.0
+        assert (row.cluster, row.next_cluster) == (own[i], near) and abs(row.silhouette - want) < 1e-9
+    mean = sum(r.silhouette for r in got.values()) / len(got)
+    assert abs(mean - Mo.cluster_silhouette(careers).first().silhouette) < 1e-9
+
+
 def test_kept_model_scores_the_same(spark, careers, prospects):
     from pyspark.ml import PipelineModel
 
