@@ -7,9 +7,6 @@ within a file once the file spans several splits.
 
 from __future__ import annotations
 
-import re
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +18,15 @@ def read_sheet_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -
     0 (the header). Only the empty piece after a final line break is dropped,
     so every other line keeps its position in the file.
     """
-    base = folder.rstrip("/")
-    # paths come back as URIs, with blanks and other signs encoded
-    inside = quote(re.sub(r"^\w+:(//[^/]*)?", "", base).removeprefix("./").strip("/"), safe="/=:@!$&'()*+,;~") + "/"
+    # paths come back resolved and as URIs, with blanks and other signs encoded
+    context = spark.sparkContext
+    named = context._jvm.org.apache.hadoop.fs.Path(folder)
+    resolved = named.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(named)
+    inside = resolved.toUri().getRawPath().rstrip("/") + "/"
     raw = spark.read.text(
-        base, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern
-    ).select(F.col("_metadata.file_path").alias("path"), F.col("value"))
-    below = F.substring_index("path", "/" + inside, -1)
+        folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern
+    ).select(F.regexp_replace("_metadata.file_path", r"^[\w+.-]+:(//[^/]*)?", "").alias("path"), F.col("value"))
+    below = F.substr("path", F.lit(len(inside) + 1))
     rel = F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
     lines = F.split(F.regexp_replace(F.col("value"), "\r\n", "\n"), "\n")
     lines = F.when(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from scoutbook.sources.csv import csv_delimited, csv_inferred, csv_strings, csv_typed
+from scoutbook.sources.sheet_files import read_sheet_lines
 from scoutbook.sources.tables import MATCH_RESULTS, POSITION_ALIASES, read_table
 
 
@@ -42,3 +45,15 @@ def test_declared_schema(spark, small):
     df = read_table(spark, small, "match_results")
     assert df.schema == MATCH_RESULTS
     assert df.count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sheets", "./sheets/", "other/../sheets", "{absolute}/sheets", "file:{absolute}/sheets"])
+def test_sheet_names_are_relative_to_any_spelling_of_the_folder(spark, tmp_path, folder):
+    working = spark.sparkContext._jvm.java.lang.System.getProperty("user.dir")
+    for name in ("x.csv", "2020/sheets/x.csv", "a b+c.csv"):
+        file = tmp_path / "sheets" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("head\n")
+    (tmp_path / "other").mkdir()
+    folder = folder.format(absolute=tmp_path) if "{" in folder else f"{os.path.relpath(tmp_path, working)}/{folder}"
+    assert sorted(r.file_name for r in read_sheet_lines(spark, folder).collect()) == ["2020/sheets/x.csv", "a b+c.csv", "x.csv"]
