@@ -31,6 +31,7 @@ ARC_FIELDS = {
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LEAST_REVISIT = 100  # bytes; smaller payloads are stored again
 BATCH_BYTES = 32_000_000
+FILE_RECORDS = 10_000
 RECORD_END = "\r\n\r\n"
 RECORD_SCHEMA = "record_id string, url string, date string, block binary, payload_at int, payload_bytes long, payload_digest string"
 WARC_SCHEMA = "record_id string, record_type string, refers_to string, url string, date string, block binary, payload_digest string"
@@ -151,14 +152,16 @@ def convert_arc(files: DataFrame, order: str = "record_id", folder: str | None =
     smallest ``order`` is the response and the others revisit it, keeping only
     their HTTP headers. ``order`` is an expression over the columns of
     ``arc_records``; ties go to the smaller record id. Without ``folder`` the
-    files go to the shared folder.
+    files go to the shared folder. The archives are read once: record ids
+    follow from the place of a record, and a second reading may find it elsewhere
+    if ``files`` is computed anew. Empty archives give no records.
     """
     folder = folder or new_run_dir(files.sparkSession, "warc")
-    records = arc_records(files)
-    stored = new_run_dir(files.sparkSession, "arc-payloads")
+    stored = new_run_dir(files.sparkSession, "arc-records")
+    arc_records(files).write.option("compression", "zstd").parquet(f"{stored}/all")
+    records = files.sparkSession.read.schema(RECORD_SCHEMA).parquet(f"{stored}/all")
     place = F.struct(F.expr(order).alias("first"), "record_id").alias("place")
     payloads = records.where(F.col("payload_bytes") >= LEAST_REVISIT).select("record_id", "payload_digest", place)
-    payloads = publish(payloads, f"{stored}/all")
     first = payloads.groupBy("payload_digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     first = first.where("copies > 1").select("payload_digest", F.col("first.record_id").alias("first_id"))
     revisits = payloads.join(publish(first, f"{stored}/first"), "payload_digest").where("record_id <> first_id")
@@ -173,7 +176,9 @@ def convert_arc(files: DataFrame, order: str = "record_id", folder: str | None =
         "payload_digest",
     )
     written = typed.mapInArrow(_written_records, "record binary").select(F.col("record").cast("string"))
-    written.write.option("lineSep", RECORD_END).option("compression", "gzip").text(folder)
+    # readers unpack a file at once, so its records are bounded
+    limited = written.write.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS)
+    limited.text(folder)
     return folder
 
 
