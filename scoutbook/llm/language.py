@@ -12,16 +12,16 @@ result reused.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutbook.llm.corpus import id_fold, read_corpus
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
 FIELD = 40  # bits for one language's phrase count in a packed sum
 

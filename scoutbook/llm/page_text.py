@@ -46,9 +46,10 @@ ASIDE_NAMES = re.compile(
     r"|related-(?:articles|links|posts|stories)|(?:share|social)-(?:buttons|icons|links)|site-(?:footer|header|navigation))(?!\S)",
     re.IGNORECASE,
 )
+# a quote opens an attribute's value only right after the equals sign
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    r"|<(?P<close>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)",
     re.DOTALL,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -161,8 +162,7 @@ def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str
     """The main text of a page, its blocks parted by an empty line; empty if it has none.
 
     A stretch reaches from the lines of text that lead up to a surge to the next
-    dive. The one with the most text wins, and those with at least a third of
-    its text stay as well. An article or main element with any of these is kept
+    dive, and all stretches stay. An article or main element with any of these is kept
     from its first line of text to its last. Lines of links alone count as
     empty, but stay within what is kept. A page whose lines never surge keeps
     all lines that may belong to an article.
@@ -170,7 +170,7 @@ def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str
     lines = page_lines(page or "")
     sizes = [len(text) if plain else 0 for text, plain, _ in lines]
     sums = [sum(sizes[i : i + window]) for i in range(len(sizes))]
-    stretches, i = [], 0
+    kept, i = set(), 0
     while i < len(lines):
         if sums[i] >= surge and sizes[i]:
             start = i
@@ -178,11 +178,10 @@ def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str
                 start -= 1
             while i < len(lines) and sums[i]:
                 i += 1
-            stretches.append((sum(sizes[start:i]), start, i))
+            kept.update(range(start, i))
         else:
             i += 1
-    most = max(stretches, default=(0, 0, 0))[0]
-    kept = {i for size, a, b in stretches if 3 * size >= most for i in range(a, b)} or set(range(len(lines)))
+    kept = kept or set(range(len(lines)))
     for body in {lines[i][2] for i in kept if sizes[i]} - {0}:
         own = [i for i, line in enumerate(lines) if line[2] == body and sizes[i]]
         kept.update(range(own[0], own[-1] + 1))

@@ -48,6 +48,11 @@ def test_languages(spark, docs):
     assert nobody.identify("text")[0] == "und"
 
 
+def test_signs_are_no_letters(spark, docs):
+    model = train_language(spark.createDataFrame([(1, "some words", "en")], "id long, text string, lang string"))
+    assert model.identify("\u00bd \u00b2 \u2460 12_")[0] == "und"
+
+
 def test_languages_are_learned_from_whole_texts(spark):
     opening = "quod erat demonstrandum " * 100
     texts = {"en": "the ship was in the harbour", "de": "das schiff lag im hafen"}
@@ -106,6 +111,25 @@ def test_boxes_do_not_end_an_article(box):
     assert [part for part in text.split("\n\n") if "page" not in part] == [first.strip(), second.strip(), last.strip(), "Bye."]
 
 
+def test_quotes_open_a_value_only_after_an_equals_sign():
+    first, second = "It's a long text. " * 9, "Bob's text goes on. " * 9
+    page = f"<p title=Bob's>{first}</p><p>{second}<img alt=Bob's> 'quoted'</p><p title='a > b' id=\"c>\">{first}</p>"
+    assert main_text(page) == "\n\n".join([first.strip(), second + "'quoted'", first.strip()])
+
+
+def test_text_after_a_list_of_links_stays():
+    first, last = ("long text " * 90).strip(), ("the closing paragraph " * 5).strip()
+    links = "".join(f"<li><a href=/{n}>Another page {n}</a></li>" for n in range(3))
+    assert main_text(f"<p>{first}</p><ul>{links}</ul><p>{last}</p>") == f"{first}\n\n{last}"
+
+
+def test_empty_and_very_long_pages(spark):
+    schema = "page_id long, html string"
+    assert extract_pages(spark.createDataFrame([], schema)).count() == 0
+    long = "word " * 400_000
+    assert extract_pages(spark.createDataFrame([(1, f"<p>{long}")], schema)).first().text == long.strip()
+
+
 WRAPPERS = [
     '<div class="content has-sidebar">%s</div>',
     '<div class="elementor-widget elementor-widget-text-editor">%s</div>',
