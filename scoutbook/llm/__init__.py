@@ -2,5 +2,6 @@
 
 Each module is one operator on DataFrames: duplicates (exact, by words, by
 vectors), language, toxicity, licence notices, page text, web archives,
-byte-level tokens and packing into training sequences.
+byte-level tokens, token counts, packing into training sequences, spelling variants
+and periodic runs of words.
 """

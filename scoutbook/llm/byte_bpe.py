@@ -20,6 +20,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+import re
 import struct
 from collections.abc import Iterable, Iterator
 
@@ -34,6 +35,13 @@ from scoutbook.llm.corpus import read_corpus
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# the same pattern for texts of Latin-1 characters: letters, numbers and white space written out for the built-in engine
+_L, _N, _S = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"0-9\xb2\xb3\xb9\xbc-\xbe", r"\t-\r \x85\xa0"
+LATIN_SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
+
+BEYOND_LATIN = re.compile(r"[^\x00-\xff]")
+
+
 def parse_ranks(content: bytes) -> dict[bytes, int]:
     """Token bytes and their ids from a rank file: base64 and a number on each line."""
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
@@ -165,9 +173,12 @@ class Transducer:
         if len(self._states) >= self.most_states:
             self._clear()
         ids: list[int] = []
-        state, move = 0, self._moves.get
+        state, moves = 0, self._moves
         for byte in word:
-            state, out = move(state << 8 | byte) or self._step(state, byte)
+            try:
+                state, out = moves[state << 8 | byte]
+            except KeyError:
+                state, out = self._step(state, byte)
             if out:
                 ids += out
         rest = self._ends.get(state)
@@ -200,11 +211,14 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(split)
+        self._latin_split = re.compile(LATIN_SPLIT) if split == SPLIT else None
         self._words = _WordIds(Transducer(ranks))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, each match of the split pattern encoded on its own."""
-        found = b"".join(map(self._words.__getitem__, self._split.findall(text)))
+        latin = self._latin_split and not BEYOND_LATIN.search(text)
+        words = (self._latin_split if latin else self._split).findall(text)
+        found = b"".join(map(self._words.__getitem__, words))
         return np.frombuffer(found, dtype="<u4")
 
     def decode_bytes(self, ids: Iterable[int]) -> bytes:

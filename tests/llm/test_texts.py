@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from pathlib import Path
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
-from scoutbook.llm.byte_bpe import SPLIT, ByteBpe, bpe_round_trip, parse_ranks
+from scoutbook.llm.byte_bpe import LATIN_SPLIT, SPLIT, ByteBpe, bpe_round_trip, parse_ranks
 from scoutbook.llm.language import count_phrases, identify_languages, suffix_automaton, train_language
 from scoutbook.llm.licenses import NoticeFinder, find_notices
 from scoutbook.llm.packing import SEQUENCE, WordTokenizer, best_windows, pack_documents, word_tokenizer
@@ -186,6 +188,12 @@ def test_bpe_equals_tiktoken(docs):
         assert row.decoded.decode() == (ODD_TEXTS[row.doc_id] or "")
 
 
+def test_latin_texts_split_alike():
+    letters, source = [chr(c) for c in range(256)], random.Random(11)
+    for text in [*letters, *("".join(source.choices([*letters, *" \n'stm"], k=40)) for _ in range(5_000))]:
+        assert re.findall(LATIN_SPLIT, text) == regex.findall(SPLIT, text)
+
+
 def test_word_tokenizer_equals_the_library():
     definition, source = word_tokenizer(), random.Random(5)
     ours, theirs = WordTokenizer(definition), Tokenizer.from_str(definition)
