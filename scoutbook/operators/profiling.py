@@ -6,12 +6,12 @@ partition, merged once), reshaped to one row per column afterwards.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from scoutbook.operators.ranking import global_index
+from pyspark.sql import types as T
 
 
 def _stack(one_row: DataFrame, names: Sequence[str], fields: Sequence[str], name_col: str) -> DataFrame:
@@ -72,44 +72,78 @@ def to_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name_col: st
     return typed.unpivot(list(ids), list(cols), name_col, value_col)
 
 
+#: Steps of the approximate ranking that narrows a bracket, and its accuracy.
+BRACKET_STEPS, BRACKET_ACCURACY = 1_000, 10_000
+
+
+def _ranking(inside: Column) -> Column:
+    """Approximate values at evenly spaced ranks, from the lowest to the highest."""
+    steps = F.array(*[F.lit(i / BRACKET_STEPS) for i in range(BRACKET_STEPS + 1)])
+    return F.percentile_approx(inside, steps, BRACKET_ACCURACY)
+
+
+def _narrower(rank: int, rows: int, ranking: Sequence[float], low: float, high: float) -> tuple[float, float]:
+    """A bracket around the value at ``rank`` among ``rows`` that lie between ``low`` and ``high``.
+
+    It is a step wider on both sides than needed, as ``ranking`` is approximate.
+    """
+    below = rank * BRACKET_STEPS // rows - 1
+    above = -(-(rank + 1) * BRACKET_STEPS // rows) + 1
+    return (ranking[below] if below > 0 else low), (ranking[above] if above < BRACKET_STEPS else high)
+
+
 def exact_quantiles(
-    long: DataFrame, group: str, value: str, probs: Sequence[float] = (0.25, 0.5, 0.75)
+    long: DataFrame, group: str, value: str, probs: Sequence[float] = (0.25, 0.5, 0.75), few: int = 10_000
 ) -> DataFrame:
     """Exact quantiles per group, interpolated linearly at position ``(n - 1) * p``.
 
-    Distributed selection: the values are sorted across the cluster by
-    (group, value) and numbered with per-partition offsets; the two values
-    around each wanted position are then picked by a semi-join against the
-    handful of wanted ranks. No group's values are ever gathered in one
-    place. Returns (group, p, value).
+    Selection without a sort: an approximate ranking gives two values that
+    bracket each wanted one, and a pass over the table counts the values up to
+    the lower of them. Brackets narrow about 300-fold a pass, until at most
+    ``few`` values lie strictly between; only these are fetched and sorted. A
+    value that many rows share becomes the edge of a bracket and is counted,
+    never fetched. For groups that are few, such as the columns of a table.
+    Nulls are left out. Returns (group, p, value).
     """
-    values = long.where(F.col(value).isNotNull()).select(group, value)
-    counts = values.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    # a row id breaks ties, so a value shared by many rows can still be split
-    # across sort partitions (equal values are interchangeable for ranks)
-    tagged = values.withColumn("_t", F.monotonically_increasing_id())
-    numbered = global_index(tagged, [F.col(group).asc(), F.col(value).asc(), F.col("_t").asc()], "_i")
-    starts = numbered.groupBy(group).agg(F.min("_i").alias("_start"))
-    ranked = numbered.join(F.broadcast(starts), group).select(
-        group, (F.col("_i") - F.col("_start")).alias("_r"), value
-    )
-    pos = (F.col("_n") - 1).cast("double") * F.col("p")
-    targets = (
-        counts.select(group, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-        .withColumn("_pos", pos)
-        .withColumn("_lo", F.floor("_pos").cast("bigint"))
-        .withColumn("_hi", F.ceil("_pos").cast("bigint"))
-    )
-    wanted = targets.select(group, F.explode(F.array("_lo", "_hi")).alias("_r")).distinct()
-    picked = ranked.join(wanted, [group, "_r"], "left_semi")
-    lo = picked.select(group, F.col("_r").alias("_lo"), F.col(value).alias("_vlo"))
-    hi = picked.select(group, F.col("_r").alias("_hi"), F.col(value).alias("_vhi"))
-    out = targets.join(lo, [group, "_lo"]).join(hi, [group, "_hi"])
-    frac = F.col("_pos") - F.col("_lo")
-    interpolated = F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo")).otherwise(
-        F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))
-    )
-    return out.select(group, "p", interpolated.alias(value))
+    values = long.where(F.col(value).isNotNull()).select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
+    counts = {r.g: r.n for r in values.groupBy("g").agg(F.count("*").alias("n")).collect()}
+    positions = {(g, float(p)): (n - 1) * float(p) for g, n in counts.items() for p in probs}
+    ranks = {(g, r) for (g, _), at in positions.items() for r in (math.floor(at), math.ceil(at))}
+    open_, found = {target: (-math.inf, math.inf) for target in ranks}, {}
+    fields = [long.select(F.col(group).alias("g")).schema["g"], *T.StructType.fromDDL("r long, low double, high double")]
+
+    def beside_brackets(brackets: dict) -> DataFrame:
+        rows = [(*target, *edges) for target, edges in brackets.items()]
+        return values.join(F.broadcast(long.sparkSession.createDataFrame(rows, T.StructType(fields))), "g")
+
+    between = (F.col("v") > F.col("low")) & (F.col("v") < F.col("high"))
+    small = {}
+    while open_:
+        seen = beside_brackets(open_).groupBy("g", "r").agg(
+            F.count_if(F.col("v") <= F.col("low")).alias("up_to"),
+            F.count_if(between).alias("inside"),
+            _ranking(F.when(between, F.col("v"))).alias("ranking"),
+        )
+        for row in seen.collect():
+            target, rank = (row.g, row.r), row.r - row.up_to
+            low, high = open_.pop(target)
+            if rank < 0 or rank >= row.inside:
+                found[target] = low if rank < 0 else high
+            elif row.inside <= few:
+                small[target] = (low, high, rank)
+            else:
+                open_[target] = _narrower(rank, row.inside, row.ranking, low, high)
+    if small:
+        brackets = {target: edges[:2] for target, edges in small.items()}
+        fetched = beside_brackets(brackets).where(between).groupBy("g", "r").agg(F.sort_array(F.collect_list("v")).alias("vs"))
+        found |= {(row.g, row.r): row.vs[small[row.g, row.r][2]] for row in fetched.collect()}
+
+    def interpolated(g, at: float) -> float:
+        low, high = found[g, math.floor(at)], found[g, math.ceil(at)]
+        return low if low == high else low + (at - math.floor(at)) * (high - low)
+
+    schema = T.StructType([T.StructField(group, fields[0].dataType)]).add("p", "double").add(value, "double")
+    return long.sparkSession.createDataFrame([(g, p, interpolated(g, at)) for (g, p), at in positions.items()], schema)
 
 
 def _named(df: DataFrame, cols: Sequence[str]) -> DataFrame:

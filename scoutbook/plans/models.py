@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -252,20 +253,55 @@ def glm_coefficients(careers: DataFrame, features=PERFORMANCE_FEATURES) -> DataF
     return data.sparkSession.createDataFrame(rows, "term string, estimate double")
 
 
-def glm_diagnostics(careers: DataFrame, features=PERFORMANCE_FEATURES) -> DataFrame:
-    """Per term: estimate, standard error, t and p value; plus model-level fit statistics."""
-    model, data = fit_glm(careers, features)
+def penalised_errors(data: DataFrame, features: Sequence[str], penalty: float, dispersion: float) -> np.ndarray:
+    """Standard errors of the penalised estimates: one per feature, then the intercept.
+
+    The slopes are ``(S + P)^-1 s``, with S the covariance of the features, s
+    that with the label and P the penalty on their scale. They are linear in
+    the label, so their covariance is ``dispersion / n (S + P)^-1 S (S + P)^-1``.
+    The summary of Spark's model leaves out the last two factors, which makes
+    errors too large under a penalty.
+    """
+    pairs = [(i, j) for i in range(len(features)) for j in range(i + 1)]
+    row = data.agg(
+        F.count("*").alias("n"),
+        F.stddev_pop("label").alias("sy"),
+        *[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)],
+        *[F.covar_pop(features[i], features[j]).alias(f"s{i}_{j}") for i, j in pairs],
+    ).first()
+    if not row.sy:  # equal labels are met exactly
+        return np.zeros(len(features) + 1)
+    S = np.zeros((len(features),) * 2)
+    for i, j in pairs:
+        S[i, j] = S[j, i] = row[f"s{i}_{j}"]
+    solve = np.linalg.pinv(S + np.diag(np.diag(S)) * penalty / row.sy, hermitian=True)
+    slopes = dispersion / row.n * solve @ S @ solve
+    means = np.array([row[f"m{i}"] for i in range(len(features))])
+    return np.sqrt([*np.diag(slopes), dispersion / row.n + means @ slopes @ means])
+
+
+def glm_diagnostics(careers: DataFrame, features=PERFORMANCE_FEATURES, penalty: float = GLM_PENALTY) -> DataFrame:
+    """Per term: estimate, standard error, t and p value; plus model-level fit statistics.
+
+    Errors are those of the penalised estimates (``penalised_errors``) and tell
+    their spread, not how far the penalty draws them towards 0. A term without
+    spread has no t and p value.
+    """
+    model, data = fit_glm(careers, features, penalty)
     s = model.summary
     terms = list(features) + ["intercept"]
     estimates = [float(c) for c in model.coefficients.toArray()] + [float(model.intercept)]
-    se, tv, pv = s.coefficientStandardErrors, s.tValues, s.pValues
-    rows = [
-        (
-            t, e, float(se[i]), float(tv[i]), float(pv[i]), float(s.dispersion), float(s.nullDeviance),
+    errors = penalised_errors(data, features, penalty, float(s.dispersion))
+    jvm = data.sparkSession.sparkContext._jvm
+    student = jvm.org.apache.commons.math3.distribution.TDistribution(float(s.residualDegreeOfFreedom))
+    rows = []
+    for term, estimate, error in zip(terms, estimates, errors.tolist()):
+        t = estimate / error if error > 0 else None
+        p = None if t is None else 2.0 * student.cumulativeProbability(-abs(t))
+        rows.append((
+            term, estimate, error, t, p, float(s.dispersion), float(s.nullDeviance),
             int(s.residualDegreeOfFreedomNull), float(s.deviance), int(s.residualDegreeOfFreedom), float(s.aic),
-        )
-        for i, (t, e) in enumerate(zip(terms, estimates))
-    ]
+        ))
     return data.sparkSession.createDataFrame(
         rows,
         "term string, estimate double, std_error double, t_value double, p_value double, dispersion double, "

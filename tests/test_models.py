@@ -88,6 +88,30 @@ def test_glm_diagnostics_shape(careers):
     assert all(r.deviance <= r.null_deviance + 1e-9 for r in rows)
 
 
+def test_glm_errors_match_the_estimator_row_by_row(careers):
+    got = {r.term: r for r in Mo.glm_diagnostics(careers).collect()}
+    pdf = C.usable(C.typed_careers(careers)).toPandas()
+    X, y = pdf[list(C.PERFORMANCE_FEATURES)].to_numpy(float), pdf["champion"].to_numpy(float)
+    n, k = X.shape
+    # every estimate is a weighted sum of the labels, so its variance is that of the weights
+    centred = X - X.mean(axis=0)
+    slopes = np.linalg.solve(centred.T @ centred / n + np.diag(X.var(axis=0)) * 0.3 / y.std(), centred.T / n)
+    weights = np.vstack([slopes, 1 / n - X.mean(axis=0) @ slopes])
+    estimates = weights @ y
+    residual = y - X @ estimates[:k] - estimates[k]
+    errors = np.sqrt((residual @ residual) / (n - k - 1) * (weights**2).sum(axis=1))
+    # tail of Student's t by summing its density
+    grid = np.linspace(0, 1, 200_001)[:-1] + 0.5 / 200_000
+    df = n - k - 1
+    for term, estimate, error in zip([*C.PERFORMANCE_FEATURES, "intercept"], estimates, errors):
+        t = estimate / error
+        assert got[term].std_error == pytest.approx(error, rel=1e-6)
+        assert got[term].t_value == pytest.approx(t, rel=1e-5)
+        scale = math.exp(math.lgamma((df + 1) / 2) - math.lgamma(df / 2)) / math.sqrt(df * math.pi)
+        inner = scale * abs(t) * np.mean((1 + (grid * t) ** 2 / df) ** (-(df + 1) / 2))
+        assert got[term].p_value == pytest.approx(max(0.0, 1 - 2 * inner), abs=1e-6)
+
+
 def test_forest_tuning_grid(careers):
     run = Mo.tune_forest(careers)
     rows = run.table.collect()

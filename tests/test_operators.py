@@ -28,6 +28,22 @@ def test_exact_quantiles_match_numpy(spark):
     assert not any(k[0] == "d" for k in got)
 
 
+def test_exact_quantiles_narrow_to_few_values(spark):
+    # a third of all values are equal, and the wanted ranks lie on both sides of their edge
+    rng = np.random.default_rng(5)
+    vals = np.concatenate([rng.normal(size=20_000), np.full(10_000, 0.5), [np.inf, -np.inf]])
+    df = spark.createDataFrame([("a", float(v)) for v in vals], "g string, v double").repartition(7)
+    edge = int((vals < 0.5).sum())
+    probs = (0.1, 0.5, (edge - 1) / (len(vals) - 1), (edge - 0.5) / (len(vals) - 1), (edge + 9_999.5) / (len(vals) - 1), 0.999)
+    got = {r.p: r.v for r in exact_quantiles(df, "g", "v", probs, few=20).collect()}
+    for p in probs:
+        assert got[p] == pytest.approx(float(np.quantile(vals, p)), abs=1e-9)
+
+
+def test_exact_quantiles_of_nothing(spark):
+    assert exact_quantiles(spark.createDataFrame([], "g string, v double"), "g", "v").collect() == []
+
+
 def test_global_index_is_dense_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("x")).repartition(13)
     rows = global_index(df, [F.col("x").desc()], "i").collect()
