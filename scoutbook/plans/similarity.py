@@ -2,19 +2,19 @@
 
 The standardizer and the principal components are fitted with one aggregation
 and Spark ML's PCA (a distributed covariance, decomposed on the driver as a
-12 × 12 matrix); scores are then plain column expressions. Search compares
-each target with every other driver:
+12 × 12 matrix); scores are then plain column expressions. Search finds the
+most similar drivers exactly:
 
 * one target: its 12 scores are read once and every driver's similarity is a
   column expression, followed by a distributed top-k;
-* many targets: blocks of targets are compared with blocks of drivers in
-  tasks of their own, which keep only the best ``k`` candidates per target, so
-  no pair table is ever built and nothing passes through the driver.
+* many targets: an index of cells around pivots rules out most drivers by the
+  triangle inequality. The cells left are compared in tasks of their own, which
+  keep only the best ``k`` candidates per target, so no pair table is built.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutbook.operators.ranking import top_k, top_k_per_group
-from scoutbook.sources.storage import storage_root
+from scoutbook.sources.storage import new_run_dir, publish, storage_root
 from scoutbook.plans.careers import SIMILARITY_FEATURES, rescaled_features, typed_careers
 from scoutbook.sources.tables import read_table
 
@@ -217,26 +217,133 @@ def _best_of_blocks(k: int):
     return compare
 
 
+#: Most cells of an index, and the slack for rounded angles.
+MOST_CELLS, SLACK = 1_024, 1e-6
+
+
+@dataclass
+class Cells:
+    """Cells of unit profiles around pivots.
+
+    ``radii`` is the widest angle between a cell's pivot and its members. By
+    the triangle inequality no member of a cell is nearer to a profile than the
+    profile's angle to the pivot less the radius.
+    """
+
+    pivots: np.ndarray
+    radii: np.ndarray
+    sizes: np.ndarray
+
+    def least_angles(self, units: np.ndarray) -> np.ndarray:
+        """For each profile and cell, an angle that no member of the cell undercuts."""
+        return _angles(units, self.pivots) - self.radii - SLACK
+
+
+def _angles(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(a @ b.T, -1.0, 1.0))
+
+
+def index_profiles(profiles: DataFrame) -> tuple[DataFrame, Cells]:
+    """Puts every profile into the cell of its nearest pivot.
+
+    Returns the stored profiles (driver_id, unit, cell) and the cells.
+
+    Pivots are profiles picked by a hash of their id, about as many as the
+    square root of all profiles, ``MOST_CELLS`` at most.
+    """
+    spark = profiles.sparkSession
+    usable = profiles.where(F.col("unit").isNotNull()).select("driver_id", "unit")
+    cells = min(MOST_CELLS, max(1, round(usable.count() ** 0.5)))
+    picked = usable.orderBy(F.xxhash64("driver_id"), "driver_id").limit(cells).collect()
+    pivots = np.unique([r.unit for r in picked], axis=0) if picked else np.zeros((1, 1))
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                angles = _angles(np.stack(batch["unit"].to_numpy()), pivots)
+                yield batch.assign(cell=angles.argmin(axis=1), angle=angles.min(axis=1))
+
+    schema = "driver_id bigint, unit array<double>, cell int, angle double"
+    rows = publish(usable.mapInPandas(placed, schema), new_run_dir(spark, "profile-index"))
+    radii, sizes = np.zeros(len(pivots)), np.zeros(len(pivots), dtype=np.int64)
+    for r in rows.groupBy("cell").agg(F.max("angle").alias("radius"), F.count("*").alias("n")).collect():
+        radii[r.cell], sizes[r.cell] = r.radius, r.n
+    return rows.drop("angle"), Cells(pivots, radii, sizes)
+
+
+_VISITS = "target_id bigint, target_unit array<double>, cells array<int>"
+
+
+def nearest_cells(index: Cells, targets: DataFrame, k: int) -> DataFrame:
+    """For each target the cells that may be nearest, enough to hold ``k`` other drivers."""
+
+    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                order = index.least_angles(np.stack(batch["target_unit"].to_numpy())).argsort(axis=1)
+                enough = (index.sizes[order].cumsum(axis=1) <= k).sum(axis=1) + 1
+                yield batch.assign(cells=[o[:n] for o, n in zip(order, enough)])
+
+    return targets.mapInPandas(chosen, _VISITS)
+
+
+def remaining_cells(index: Cells, visited: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """The unvisited cells that may hold a driver as similar as the ``k``-th found so far."""
+    kth = found.groupBy("target_id").agg(F.when(F.count("*") >= k, F.min("similarity")).alias("kth"))
+
+    def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                reach = np.arccos(np.clip(batch["kth"].fillna(-100.0).to_numpy(float) / 100.0, -1.0, 1.0))
+                near = index.least_angles(np.stack(batch["target_unit"].to_numpy())) <= reach[:, None]
+                near &= index.sizes > 0
+                left = [np.setdiff1d(np.flatnonzero(n), seen) for n, seen in zip(near, batch["cells"])]
+                yield batch[["target_id", "target_unit"]].assign(cells=left)
+
+    return visited.join(kth, "target_id", "left").mapInPandas(chosen, _VISITS)
+
+
+def _search_cells(rows: DataFrame, index: Cells, visits: DataFrame, k: int, block: int) -> DataFrame:
+    """The best ``k`` drivers per target within the cells that it visits.
+
+    A cell with more than ``block`` drivers, or as many visitors, is compared
+    in parts, each pair of parts in a task of its own.
+    """
+    visits = visits.select("target_id", "target_unit", F.explode("cells").alias("cell"))
+    crowds = [
+        (r.cell, -(-int(index.sizes[r.cell]) // block), -(-r["count"] // block))
+        for r in visits.groupBy("cell").count().collect()  # MOST_CELLS rows at most
+    ]
+    parts = F.broadcast(visits.sparkSession.createDataFrame(crowds, "cell int, driver_parts int, target_parts int"))
+
+    def dealt(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64(key), F.col(f"{own}_parts")).cast("int").alias(f"of_{own}")
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"of_{other}")
+        return side.join(parts, "cell").select(*side.columns, part, every)
+
+    pair = ["cell", "of_target", "of_driver"]
+    wanted = dealt(visits, "target_id", "target", "driver").groupBy(*pair)
+    drivers = dealt(rows, "driver_id", "driver", "target").groupBy(*pair)
+    found = wanted.cogroup(drivers).applyInPandas(_best_of_blocks(k), _FOUND)
+    return top_k_per_group(found, ["target_id"], [F.col("similarity").desc(), F.col("driver_id").asc()], k)
+
+
 def similar_to_many(profiles: DataFrame, targets: DataFrame, k: int = 10, block: int = 2_000) -> DataFrame:
     """For each target, its ``k`` most similar other drivers.
 
-    ``targets`` holds ``driver_id`` values. Targets and drivers are dealt into
-    blocks of about ``block`` rows, and every pair of blocks is compared in a
-    task of its own, which hands on the best ``k`` per target.
+    ``targets`` holds ``driver_id`` values. Each target is first compared with
+    the cells of an index that lie nearest to it. The ``k``-th best
+    found there rules out every cell that cannot hold a better one, and only
+    the others are searched as well, so the result is exact.
     """
-    candidates = profiles.where(F.col("unit").isNotNull()).select("driver_id", "unit")
-    wanted = candidates.join(targets.select("driver_id").distinct(), "driver_id", "left_semi")
-
-    def dealt(rows: DataFrame, own: str) -> tuple[DataFrame, int]:
-        blocks = max(1, -(-rows.count() // block))
-        return rows.withColumn(own, F.pmod(F.xxhash64("driver_id"), F.lit(blocks)).cast("int")), blocks
-
-    (wanted, target_blocks), (candidates, driver_blocks) = dealt(wanted, "of_target"), dealt(candidates, "of_driver")
-    wanted = wanted.select("of_target", F.col("driver_id").alias("target_id"), F.col("unit").alias("target_unit"))
-    wanted = wanted.withColumn("of_driver", F.explode(F.sequence(F.lit(0), F.lit(driver_blocks - 1))))
-    candidates = candidates.withColumn("of_target", F.explode(F.sequence(F.lit(0), F.lit(target_blocks - 1))))
-    pair = ["of_target", "of_driver"]
-    found = wanted.groupBy(*pair).cogroup(candidates.groupBy(*pair)).applyInPandas(_best_of_blocks(k), _FOUND)
+    folder = new_run_dir(profiles.sparkSession, "similar-to-many")
+    rows, index = index_profiles(profiles)
+    wanted = rows.join(targets.select("driver_id").distinct(), "driver_id", "left_semi")
+    wanted = wanted.select(F.col("driver_id").alias("target_id"), F.col("unit").alias("target_unit"))
+    visited = publish(nearest_cells(index, wanted, k), f"{folder}/nearest")
+    first = publish(_search_cells(rows, index, visited, k, block).drop("rank"), f"{folder}/first")
+    rest = publish(remaining_cells(index, visited, first, k), f"{folder}/remaining")
+    found = first.unionByName(_search_cells(rows, index, rest, k, block).drop("rank"))
     best = top_k_per_group(found, ["target_id"], [F.col("similarity").desc(), F.col("driver_id").asc()], k)
     return best.select("target_id", F.col("rank").cast("int"), "driver_id", "similarity")
 

@@ -114,6 +114,44 @@ def test_batch_chunks_agree(careers):
     ]
 
 
+def _made_up_profiles(spark):
+    # sixty tight groups of directions, one of them with 700 equal profiles
+    rng = np.random.default_rng(11)
+    centres = rng.normal(size=(60, 12))
+    units = np.concatenate([np.repeat(centres, 40, axis=0) + rng.normal(size=(2400, 12)) * 0.05, np.repeat(centres[:1], 700, axis=0)])
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    rows = [(i, f"n{i}", u.tolist()) for i, u in enumerate(units)] + [(9_999, "flat", None)]
+    return units, spark.createDataFrame(rows, "driver_id bigint, name string, unit array<double>")
+
+
+def test_index_finds_the_same_as_all_pairs(spark):
+    units, profiles = _made_up_profiles(spark)
+    targets = profiles.where("driver_id % 7 = 0 OR driver_id = 9999")
+    got = {}
+    for r in Si.similar_to_many(profiles, targets, 10, block=100).orderBy("target_id", "rank").collect():
+        got.setdefault(r.target_id, []).append(r.similarity)
+    assert sorted(got) == [i for i in range(len(units)) if i % 7 == 0]
+    for target, similarities in got.items():
+        others = np.delete(units @ units[target], target)
+        assert np.allclose(similarities, 100 * np.sort(others)[::-1][:10], atol=1e-9)
+
+
+def test_index_rules_most_drivers_out(spark):
+    units, profiles = _made_up_profiles(spark)
+    rows, index = Si.index_profiles(profiles)
+    wanted = rows.where("driver_id < 2400").selectExpr("driver_id AS target_id", "unit AS target_unit")
+    visited = Si.nearest_cells(index, wanted, 10)
+    first = Si._search_cells(rows, index, visited, 10, 2_000)
+    rest = Si.remaining_cells(index, visited, first, 10)
+    compared = sum(int(index.sizes[c]) for visits in (visited, rest) for r in visits.collect() for c in r.cells)
+    assert compared < 0.25 * 2400 * len(units)
+
+
+def test_index_of_no_profiles(spark):
+    _, profiles = _made_up_profiles(spark)
+    assert Si.similar_to_many(profiles.where("unit IS NULL"), profiles, 10).collect() == []
+
+
 @pytest.mark.parametrize("scale", ["small", "odd"])
 def test_standardize_against_sql(spark, request, scale):
     from tests.conftest import assert_same_rows, duck_rows, expected
