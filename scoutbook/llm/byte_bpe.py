@@ -23,6 +23,7 @@ import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -221,17 +222,15 @@ class ByteBpe:
         found = b"".join(map(self._words.__getitem__, words))
         return np.frombuffer(found, dtype="<u4")
 
-    def decode_bytes(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self._tokens.__getitem__, ids))
+    def decode_stream(self, ids: Iterable[int], at_once: int = 1) -> Iterator[str]:
+        """Text as its ids arrive, ``at_once`` of them in a piece.
 
-    def decode_stream(self, ids: Iterable[int]) -> Iterator[str]:
-        """Text as its ids arrive; a character split over tokens waits for its last byte.
-
-        Bytes that are not UTF-8 become U+FFFD.
+        A character split over pieces waits for its last byte. Bytes that are
+        not UTF-8 become U+FFFD.
         """
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        for token in ids:
-            if piece := decoder.decode(self._tokens[token]):
+        for tokens in batched(ids, at_once):
+            if piece := decoder.decode(b"".join(map(self._tokens.__getitem__, tokens))):
                 yield piece
         if piece := decoder.decode(b"", final=True):
             yield piece
@@ -257,7 +256,7 @@ def bpe_round_trip(texts: DataFrame, ranks: dict[bytes, int], id_column: str = "
         bpe = sent.value
         for batch in batches:
             ids = [bpe.encode(value.as_py() or "") for value in batch.column("text")]
-            decoded = [bpe.decode_bytes(i.tolist()) for i in ids]
+            decoded = [b"".join(piece.encode() for piece in bpe.decode_stream(i.tolist(), 4_096)) for i in ids]
             columns = [batch.column("id"), pa.array([i.tobytes() for i in ids], pa.binary()), pa.array(decoded, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 

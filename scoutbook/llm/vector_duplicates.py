@@ -12,12 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from scoutbook.llm.components import connected_components, runs_of_key, smallest_reachable
 from scoutbook.llm.corpus import read_corpus
+from scoutbook.operators.ranking import top_k_per_group
 from scoutbook.sources.storage import new_run_dir, publish
 
 BITS = 64
@@ -25,6 +27,13 @@ TABLES = 6
 BLOCK = 1_000  # vectors compared with each other at once
 
 
+def unit_rows(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1, by a power of two first so that no square overflows."""
+    _, exponent = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    scaled = np.ldexp(vectors, -exponent)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def learn_rotation(sample: np.ndarray, steps: int = 30, seed: int = 7) -> np.ndarray:
     """A projection to at most 64 dimensions whose signs are the code of a vector.
 
@@ -32,7 +41,7 @@ def learn_rotation(sample: np.ndarray, steps: int = 30, seed: int = 7) -> np.nda
     between the nearest corners of the cube and the rotation that best reaches
     them.
     """
-    unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    unit = unit_rows(sample)
     _, axes = np.linalg.eigh(unit.T @ unit)
     axes = axes[:, ::-1][:, :BITS]
     projected = unit @ axes
@@ -73,11 +82,12 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.98, sample: int = 10_
 
     One row per vector: vec_id, n_links (other vectors linked directly),
     component_id (smallest vec_id reachable) and kept (it is its own). Vectors
-    that are null, zero, of another length than most, or hold null or
-    non-finite components, and vectors without label, link with nothing. The
-    rotation is learned from at most ``sample`` vectors, drawn by a hash of the
-    id; all vectors are in the tables. Equal vectors count as one class until
-    the end.
+    that are null, zero or hold null or non-finite components, and vectors
+    without label, link with nothing. Vectors of different lengths are never
+    linked; each length has a rotation of its own. These are learned from about
+    ``sample`` vectors in all, drawn by a hash of the id; all vectors are in the
+    tables. Equal vectors count as one class until the end, and a row that is
+    repeated counts as one more of them.
     """
     spark = vectors.sparkSession
     folder = new_run_dir(spark, "vector-duplicates")
@@ -86,47 +96,53 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.98, sample: int = 10_
         "label IS NOT NULL AND v IS NOT NULL AND exists(v, x -> x <> 0D)"
         " AND forall(v, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('inf'))"
     )
-    usable = rows.where(F.coalesce(sound, F.lit(False)))
-    sizes = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    alone = [F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept")]
-    if sizes is None:
-        return vectors.select("vec_id", *alone)
-    usable = usable.where(F.size("v") == sizes["n"]).select(
-        "vec_id", "label", "v", F.xxhash64("v").alias("h1"), F.xxhash64(F.lit(1), "v").alias("h2")
+    sound = F.coalesce(sound, F.lit(False))
+    # only vectors of one label and length meet; others have no kind, and ids spread them over all tasks
+    rows = rows.select(
+        "vec_id",
+        F.when(sound, F.struct("label", F.size("v").alias("size"))).alias("kind"),
+        F.when(sound, F.col("v")).alias("v"),
+        F.when(sound, F.xxhash64("v")).otherwise(F.xxhash64("vec_id")).alias("h1"),
+        F.xxhash64(F.lit(1), "v").alias("h2"),
     )
-    by_hash = F.xxhash64("vec_id", F.lit("rotation"))
-    drawn = usable.select("v", by_hash.alias("h"), "vec_id").orderBy("h", "vec_id").limit(sample).select("v").collect()
-    rotation = learn_rotation(np.array([r.v for r in drawn]))
-    classes = usable.groupBy("label", "h1", "h2").agg(
+    usable = rows.where("kind IS NOT NULL")
+    sizes = [r.size for r in usable.select("kind.size").distinct().collect()]
+    by_hash = [F.xxhash64("vec_id", F.lit("rotation")), F.col("vec_id")]
+    drawn = top_k_per_group(usable.select("kind.size", "vec_id", "v"), ["size"], by_hash, max(1, sample // max(1, len(sizes))))
+    samples: dict[int, list] = {}
+    for row in drawn.select("size", "v").collect():
+        samples.setdefault(row.size, []).append(row.v)
+    rotations = {size: learn_rotation(np.array(of_size)) for size, of_size in samples.items()}
+    classes = usable.groupBy("kind", "h1", "h2").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("v").alias("v")
     )
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            v = np.array(batch.column("v").to_pylist()).reshape(len(batch), -1)
-            if not len(v):
-                continue
-            v /= np.linalg.norm(v, axis=1, keepdims=True)
-            keys = table_keys((v @ rotation > 0).astype(np.int64))
-            unit = pa.array([x.tobytes() for x in v], pa.binary())
-            columns = [batch.column(c) for c in ("label", "h1", "h2", "id", "copies")]
-            yield pa.RecordBatch.from_arrays([*columns, unit, pa.array(keys.tolist())], names=coded_schema.names)
+            lengths = pc.list_value_length(batch.column("v")).to_numpy()
+            for size in np.unique(lengths):
+                part = batch.take(pa.array(np.flatnonzero(lengths == size)))
+                v = unit_rows(np.array(part.column("v").to_pylist()))
+                keys = table_keys((v @ rotations[size] > 0).astype(np.int64))
+                unit = pa.array([x.tobytes() for x in v], pa.binary())
+                columns = [part.column(c) for c in ("kind", "h1", "h2", "id", "copies")]
+                yield pa.RecordBatch.from_arrays([*columns, unit, pa.array(keys.tolist())], names=coded_schema.names)
 
     coded_schema = classes.drop("v").schema.add("unit", "binary").add("keys", ArrayType(LongType()))
     classes = publish(classes.mapInArrow(coded, coded_schema), f"{folder}/classes")
 
-    met = classes.select("id", "label", F.posexplode("keys").alias("table", "key"))
+    met = classes.select("id", "kind", F.posexplode("keys").alias("table", "key"))
     # a table entry with many vectors is compared block by block
-    crowds = met.groupBy("label", "table", "key").agg(F.count("*").alias("n")).where("n > 1")
+    crowds = met.groupBy("kind", "table", "key").agg(F.count("*").alias("n")).where("n > 1")
     crowds = publish(crowds.withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")), f"{folder}/crowds")
-    seats = met.join(crowds, ["label", "table", "key"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    seats = met.join(crowds, ["kind", "table", "key"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     pairs = seats.select(
-        "id", "table", "label", "key", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+        "id", "table", "kind", "key", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     ).select(
         "id",
         "table",
         (F.col("block") <= F.col("other")).alias("own"),
-        F.xxhash64("label", "table", "key", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
+        F.xxhash64("kind", "table", "key", F.least("block", "other"), F.greatest("block", "other")).alias("task"),
     )
     data = classes.select("id", "copies", "unit", "keys")
 
@@ -147,18 +163,22 @@ def vector_duplicates(vectors: DataFrame, least: float = 0.98, sample: int = 10_
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     # a class of several equal vectors is linked in itself
     solved = (
-        classes.select("id", "label", "h1", "h2", "copies")
+        classes.select("id", "kind", "h1", "h2", "copies")
         .join(counts, "id", "left")
         .join(connected_components(found.select("a", "b")), "id", "left")
-        .select("label", "h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"))
+        .select("kind", "h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "id").alias("component"))
     )
     solved = publish(solved, f"{folder}/solved")
-    linked = usable.select("vec_id", "label", "h1", "h2").join(solved, ["label", "h1", "h2"]).select("vec_id", "links", "component")
-    n_links, component = F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec_id")
+    component = F.coalesce("component", "vec_id")
     return (
-        vectors.select("vec_id")
-        .join(linked, "vec_id", "left")
-        .select("vec_id", n_links, component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+        rows.select("vec_id", "kind", "h1", "h2")
+        .join(solved, ["kind", "h1", "h2"], "left")
+        .select(
+            "vec_id",
+            F.coalesce("links", F.lit(0)).alias("n_links"),
+            component.alias("component_id"),
+            (component == F.col("vec_id")).alias("kept"),
+        )
     )
 
 

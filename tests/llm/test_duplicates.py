@@ -117,3 +117,17 @@ def test_components_of_a_path_and_a_star(spark, length):
     links = [(i, i + 1) for i in range(100, 100 + length)] + [(7, n) for n in range(8, 30)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 100 for i in range(100, 101 + length)} | {i: 7 for i in range(7, 30)}
+
+
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(1, [1.0, 2.0], 0), (2, [2.0, 4.0], 0), (3, [1.0, 2.0, 0.0], 0), (4, [1.0, 2.0, 0.0], 0), (5, [3.0, 0.0, 1.0], 0)]
+    rows += [(6, [1e200, 2e200, 0.0], 0), (7, [1.0, 2.0], None), (8, None, 0), (9, [0.0, 0.0], 0), (10, [float("nan"), 1.0], 0)]
+    rows += [(5, [3.0, 0.0, 1.0], 0)]  # delivered twice
+    found = vector_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert len(found) == len(rows)
+    links = {r.vec_id: (r.n_links, r.component_id) for r in found}
+    assert links == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (1, 5), 6: (2, 3), 7: (0, 7), 8: (0, 8), 9: (0, 9), 10: (0, 10)}
+
+
+def test_no_vectors(spark):
+    assert vector_duplicates(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).collect() == []
