@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scoutbook.llm.components import connected_components, runs_of_key
 from scoutbook.llm.exact_duplicates import build_index, drop_exact_duplicates, exact_duplicates, split_buckets
@@ -38,6 +39,32 @@ def test_index_splits_overfull_buckets(docs):
     assert sum(sizes) == 500 and len(sizes) > 8 and max(sizes) <= 60
 
 
+def test_texts_that_share_a_key_form_a_chain(docs, monkeypatch):
+    # every text gets the same key, so only their bytes tell them apart
+    monkeypatch.setattr(F, "xxhash64", lambda column: (F.length(column) * 0).cast("long"))
+    rows = [(1, "one"), (2, "two"), (3, "ONE"), (4, "three"), (5, None), (6, "")]
+    index = {r.keep_id: r for r in build_index(docs(rows), capacity=2).collect()}
+    assert {i: r.group_size for i, r in index.items()} == {2: 1, 3: 2, 4: 1, 6: 2}
+    assert sorted(r.chain for r in index.values()) == [1, 2, 3, 4]
+    assert {r.doc_id: r.keep_id for r in exact_duplicates(docs(rows)).collect()} == {1: 3, 2: 2, 3: 3, 4: 4, 5: 6, 6: 6}
+
+
+def test_exact_duplicates_equal_a_plain_grouping(docs):
+    source = random.Random(5)
+    rows = [(i, source.choice(["", "a", "A", "é", "É", "x y", "x  y"]) * source.randrange(40)) for i in range(3_000)]
+    groups: dict[str, list[int]] = {}
+    for i, text in rows:
+        groups.setdefault("".join(c.lower() if c.isascii() else c for c in text), []).append(i)
+    expected = {i: (max(ids), len(ids)) for ids in groups.values() for i in ids}
+    got = exact_duplicates(docs(rows).repartition(7)).collect()
+    assert len(got) == len(rows) and {r.doc_id: (r.keep_id, r.group_size) for r in got} == expected
+
+
+def test_a_full_directory_splits_at_once():
+    directory = split_buckets(dict.fromkeys(range(1 << 16), 9), capacity=1)
+    assert directory == list(range(1 << 16))
+
+
 def test_directory_covers_every_prefix():
     counts = {0: 50, 1: 5, 7: 5}
     directory = split_buckets(counts, capacity=10, max_depth=3)
