@@ -316,7 +316,9 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str =
     placed = publish(placed, f"{folder}/placed")
     if not placed.where("apart").isEmpty():
         more = compare(_block_pairs(placed), "more-links")
-        group_of = publish(connected_components(links.union(more)), f"{folder}/all-groups")
+        # the groups found so far stand for their links
+        joined = group_of.select("id", "component").union(more)
+        group_of = publish(connected_components(joined.toDF("a", "b")), f"{folder}/all-groups")
 
     solved = classes.join(group_of, "id", "left").select("content", "copies", F.coalesce("component", "id").alias("component"))
     solved = publish(solved, f"{folder}/solved")
