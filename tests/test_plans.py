@@ -99,3 +99,12 @@ def test_hot_key_collapses_before_the_shuffle(spark):
     rows = {r.k: (r.t, r.v) for r in latest.collect()}
     assert rows[0] == (n - 3, f"v{n - 3}")
     assert len(rows) == 1 + (n - n // 3)
+
+
+def _sheets_and_results(spark, folder):
+    return read_table(spark, folder, "match_sheets"), read_table(spark, folder, "match_results")
+
+
+def test_squad_sketches_are_one_column(spark, small):
+    # explain cuts off rows of more than 25 columns
+    assert "more fields" not in plan(S.distinct_players_approx(*_sheets_and_results(spark, small)))
