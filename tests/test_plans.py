@@ -105,6 +105,17 @@ def _sheets_and_results(spark, folder):
     return read_table(spark, folder, "match_sheets"), read_table(spark, folder, "match_results")
 
 
+ONE_LOAD = {
+    "clean_lines": lambda sheets, results: S.clean_lines(sheets, results),
+}
+
+
+@pytest.mark.parametrize("job", ONE_LOAD)
+def test_lines_of_files_loaded_once_are_not_grouped_by_line(spark, small, job):
+    text = plan(ONE_LOAD[job](*_sheets_and_results(spark, small)))
+    assert re.search(r"BroadcastHashJoin LeftAnti", text)
+
+
 def test_squad_sketches_are_one_column(spark, small):
     # explain cuts off rows of more than 25 columns
     assert "more fields" not in plan(S.distinct_players_approx(*_sheets_and_results(spark, small)))
