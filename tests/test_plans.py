@@ -107,6 +107,7 @@ def _sheets_and_results(spark, folder):
 
 ONE_LOAD = {
     "clean_lines": lambda sheets, results: S.clean_lines(sheets, results),
+    "appearance_averages": lambda sheets, results: S.appearance_averages(sheets, results),
     "influence_ranking": lambda sheets, results: S.influence_ranking(sheets, results),
     "player_sums": lambda sheets, results: S.player_sums(S.clean_lines(sheets, results, how="inner")),
 }
