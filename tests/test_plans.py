@@ -107,6 +107,7 @@ def _sheets_and_results(spark, folder):
 
 ONE_LOAD = {
     "clean_lines": lambda sheets, results: S.clean_lines(sheets, results),
+    "sheet_rows_slice": lambda sheets, results: S.sheet_rows_slice(sheets),
     "sheet_quality": lambda sheets, results: S.sheet_quality(sheets),
     "appearance_averages": lambda sheets, results: S.appearance_averages(sheets, results),
     "influence_ranking": lambda sheets, results: S.influence_ranking(sheets, results),
