@@ -9,6 +9,7 @@ import pytest
 from scoutbook.plans import matches as M
 from scoutbook.plans import profiles as P
 from scoutbook.plans import sheets as S
+from scoutbook.plans.players import on_off_results
 from scoutbook.sources.tables import read_table
 
 
@@ -124,3 +125,11 @@ def test_lines_of_files_loaded_once_are_not_grouped_by_line(spark, small, job):
 def test_squad_sketches_are_one_column(spark, small):
     # explain cuts off rows of more than 25 columns
     assert "more fields" not in plan(S.distinct_players_approx(*_sheets_and_results(spark, small)))
+
+
+@pytest.mark.parametrize("job", [on_off_results], ids=["on_off_results"])
+def test_lines_meet_their_match_once(spark, small, job):
+    text = plan(job(*_sheets_and_results(spark, small)))
+    results = [line for line in text.splitlines() if line.startswith("ReadSchema") and "home_goals" in line]
+    scans = [line for line in text.splitlines() if line.startswith("ReadSchema") and "home_team" in line]
+    assert len(results) == len(scans) == 1 and results == scans
