@@ -12,7 +12,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutbook.plans.matches import current_matches
 from scoutbook.plans.sheets import SQUAD_SIZE, clean_lines
 from scoutbook.sources.tables import read_table
 
@@ -69,11 +68,10 @@ def adjusted_impacts(sheets: DataFrame, results: DataFrame) -> DataFrame:
     fitted in one task; its size is that of its fixture list. A player
     listed on both sides of a match counts for the home side.
     """
-    goals = current_matches(results, ["home_goals", "away_goals"])
-    margins = goals.select("match_id", (F.col("home_goals") - F.col("away_goals")).alias("margin")).where("margin IS NOT NULL")
-    lines = clean_lines(sheets, results, how="inner").where("played = 1 AND player IS NOT NULL")
+    lines = clean_lines(sheets, results, how="inner", of_match=["home_goals", "away_goals"])
+    lines = lines.withColumn("margin", F.col("home_goals") - F.col("away_goals")).where("played = 1 AND player IS NOT NULL AND margin IS NOT NULL")
     side = F.when(F.col("row_no") < SQUAD_SIZE, 1).otherwise(-1)
-    seen = lines.groupBy("league", "season", "match_id", "team", "player").agg(F.max(side).alias("side")).join(margins, "match_id")
+    seen = lines.groupBy("league", "season", "match_id", "team", "player", "margin").agg(F.max(side).alias("side"))
     schema = "league string, season string, team string, player string, matches bigint, impact double"
     return seen.groupBy("league", "season").applyInPandas(_impacts_of_season, schema)
 

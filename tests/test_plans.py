@@ -9,6 +9,7 @@ import pytest
 from scoutbook.plans import matches as M
 from scoutbook.plans import profiles as P
 from scoutbook.plans import sheets as S
+from scoutbook.plans.impact import adjusted_impacts
 from scoutbook.plans.players import on_off_results
 from scoutbook.sources.tables import read_table
 
@@ -127,7 +128,7 @@ def test_squad_sketches_are_one_column(spark, small):
     assert "more fields" not in plan(S.distinct_players_approx(*_sheets_and_results(spark, small)))
 
 
-@pytest.mark.parametrize("job", [on_off_results], ids=["on_off_results"])
+@pytest.mark.parametrize("job", [on_off_results, adjusted_impacts], ids=["on_off_results", "adjusted_impacts"])
 def test_lines_meet_their_match_once(spark, small, job):
     text = plan(job(*_sheets_and_results(spark, small)))
     results = [line for line in text.splitlines() if line.startswith("ReadSchema") and "home_goals" in line]
