@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoutbook.functions.sheets import played_flag, whole_accuracy, whole_minutes
@@ -15,7 +15,8 @@ def squad_ranking(lines: DataFrame, k: int = 30) -> DataFrame:
     """Top ``k`` players by influence per folder and team, from typed sheet lines.
 
     A squad's team is the name found most often on its lines, the smallest of
-    those found equally often.
+    those found equally often. It is found beside the lines, which are gone
+    through once.
     """
     lines = lines.where(F.col("row_no").between(0, LINES_PER_SHEET - 1)).select(
         "sheet_file",
@@ -30,9 +31,9 @@ def squad_ranking(lines: DataFrame, k: int = 30) -> DataFrame:
         "recoveries",
     )
     squad = ["sheet_file", "home"]
-    names = lines.where("name IS NOT NULL").groupBy(*squad, "name").agg((-F.count("*")).alias("n"))
-    teams = names.groupBy(*squad).agg(F.min(F.struct("n", "name"))["name"].alias("team"))
-    appearances = lines.where("player IS NOT NULL").join(teams, squad, "left").withColumn("played", played_flag(F.col("minutes")))
+    lines = lines.repartition(*squad).withColumn("n", -F.count("*").over(Window.partitionBy(*squad, "name")))
+    found = F.min(F.when(F.col("name").isNotNull(), F.struct("n", "name"))).over(Window.partitionBy(*squad))
+    appearances = lines.withColumn("team", found["name"]).where("player IS NOT NULL").withColumn("played", played_flag("minutes"))
     ranked = rank_influence(player_sums(appearances), k)
     return ranked.withColumnRenamed("league", "folder").drop("season")
 

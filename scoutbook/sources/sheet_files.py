@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_sheet_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Lines of every sheet file under ``folder`` as (file_name, line_no, line).
+def read_sheet_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Every sheet file under ``folder`` as one row (file_name, lines).
 
-    ``file_name`` is the path relative to ``folder``; ``line_no`` counts from
-    0 (the header). Only the empty piece after a final line break is dropped,
-    so every other line keeps its position in the file.
+    ``file_name`` is the path relative to ``folder``. Only the empty piece
+    after a final line break is dropped, so every other line keeps its
+    position in the file.
     """
     # paths come back resolved and as URIs, with blanks and other signs encoded
     context = spark.sparkContext
@@ -32,6 +32,11 @@ def read_sheet_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -
     lines = F.when(
         F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)
     ).otherwise(lines)
-    return raw.select(rel.alias("file_name"), F.posexplode(lines).alias("line_no", "line")).select(
+    return raw.select(rel.alias("file_name"), lines.alias("lines"))
+
+
+def read_sheet_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Lines of every sheet file as (file_name, line_no, line); ``line_no`` counts from 0 (the header)."""
+    return read_sheet_files(spark, folder, pattern).select("file_name", F.posexplode("lines").alias("line_no", "line")).select(
         "file_name", F.col("line_no").cast("int").alias("line_no"), "line"
     )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from scoutbook.plans.squads import report_squads
+from scoutbook.plans.sheets import load_sheet_folder
+from scoutbook.plans.squads import report_squads, squad_ranking
 
 HEADER = "Equipo;x;y;Nombre jugador;Tiempo en juego;Pases;% efectividad;Pelotas recuperadas \n"
 
@@ -21,3 +22,10 @@ def test_folders_stay_apart(spark, tmp_path):
     assert {(r[0], r[1]) for r in found[0]} == {("", "reds"), ("one", "reds"), ("one/two", "reds")}
     assert {r[0]: r[5] for r in found[0] if r[3] == "ann"} == {"": 10, "one": 20, "one/two": 30}
     assert len(found[0]) == 12
+
+
+def test_every_file_is_opened_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(HEADER + "Reds;;;Ann;10;5;50;1\n")
+    ranking = squad_ranking(load_sheet_folder(spark, str(tmp_path)))
+    assert ranking._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 1
+    assert [r.player for r in ranking.collect()] == ["ann"]
