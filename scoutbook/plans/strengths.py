@@ -22,6 +22,9 @@ from scoutbook.sources.tables import read_table
 #: Goals scored and conceded that every team is credited with as an average one.
 PRIOR_GOALS = 5.0
 
+#: Places of the table that Poisson numbers are looked up in.
+PLACES = 2**12
+
 
 def _matches(results: DataFrame) -> DataFrame:
     columns = ["league", "season", "match_date", "home_team", "away_team", "home_goals", "away_goals"]
@@ -102,6 +105,28 @@ def team_strengths(results: DataFrame) -> DataFrame:
     return pairs.groupBy("league", "season").applyInPandas(_strengths_of_season, schema)
 
 
+def poisson_numbers(random: np.random.Generator, mean: float, size: int) -> np.ndarray:
+    """``size`` Poisson numbers, looked up in a table of equally likely places.
+
+    Each number has as many places as its chance fills completely. The places
+    left over are drawn apart from what the chances have left, so that every
+    number keeps its exact chance.
+    """
+    if mean <= 0:
+        return np.zeros(size, dtype=np.int32)
+    numbers = np.arange(int(mean + 12 * np.sqrt(mean)) + 30, dtype=np.int32)
+    chances = np.exp(numbers * np.log(mean) - mean - np.cumsum(np.log(np.maximum(numbers, 1))))
+    share = chances / chances.sum() * PLACES
+    places = np.floor(share).astype(np.int64)
+    table = np.concatenate([np.repeat(numbers, places), np.full(PLACES - places.sum(), -1, dtype=np.int32)])
+    drawn = random.integers(0, 2**64, size // 4 + 1, dtype=np.uint64).view(np.uint16)[:size]  # four numbers in each
+    found = table.take(drawn % PLACES)
+    left = np.flatnonzero(found < 0)
+    rest = np.cumsum(share - places)
+    found[left] = np.searchsorted(rest[:-1], random.random(len(left)) * rest[-1], side="right")
+    return found
+
+
 def _outlook_of_season(runs: int):
     """Plays the remaining matches of one league season ``runs`` times."""
 
@@ -122,22 +147,22 @@ def _outlook_of_season(runs: int):
 
         so_far = total(sums["home_points"], sums["away_points"])
         scored = total(sums["home_goals"], sums["away_goals"])
-        lead = scored - total(sums["away_goals"], sums["home_goals"])
-        points, leads, goals = (np.repeat(x[:, None], runs, axis=1) for x in (so_far, lead, scored))
+        lead_so_far = scored - total(sums["away_goals"], sums["home_goals"])
+        points, leads, goals = (np.repeat(x[:, None], runs, axis=1) for x in (so_far, lead_so_far, scored))
         league, season = pairs["league"].iloc[0], pairs["season"].iloc[0]
         random = np.random.default_rng(zlib.crc32(f"{league}\n{season}".encode()))
         for i in np.flatnonzero(sums["remaining"]):
             h, a = home[i], away[i]
             for _ in range(int(sums["remaining"][i])):
-                at_home = random.poisson(home_rate * attack[h] * defence[a], runs)
-                at_away = random.poisson(away_rate * attack[a] * defence[h], runs)
-                for team, own, other in ((h, at_home, at_away), (a, at_away, at_home)):
-                    points[team] += 3 * (own > other) + (own == other)
-                    leads[team] += own - other
+                at_home = poisson_numbers(random, home_rate * attack[h] * defence[a], runs)
+                at_away = poisson_numbers(random, away_rate * attack[a] * defence[h], runs)
+                lead = at_home - at_away
+                for team, own, more in ((h, at_home, lead), (a, at_away, -lead)):
+                    points[team] += 3 * (more > 0).view(np.int8) + (more == 0)
+                    leads[team] += more
                     goals[team] += own
-        # names are in order, so their numbers settle the last ties
-        names = np.repeat(np.arange(len(teams))[:, None], runs, axis=1)
-        table = np.lexsort((names, -goals, -leads, -points), axis=0)
+        # the sort keeps the order of names where all else is equal
+        table = np.lexsort((-goals, -leads, -points), axis=0)
         left, itself = sums["remaining"], home == away
         return pd.DataFrame({
             "league": league,

@@ -60,3 +60,12 @@ def test_outlook_repeats_itself(spark, small):
     results = read_table(spark, small, "match_results")
     once, again = (sorted(map(tuple, S.season_outlook(r, 500).collect())) for r in (results, results.repartition(13)))
     assert once == again and once
+
+
+@pytest.mark.parametrize("mean", [0.0, 0.3, 1.4, 40.0])
+def test_looked_up_numbers_are_poisson(mean):
+    found = S.poisson_numbers(np.random.default_rng(7), mean, 1_000_001)
+    assert len(found) == 1_000_001 and found.min() >= 0
+    assert found.mean() == pytest.approx(mean, abs=0.03)
+    assert found.var() == pytest.approx(mean, rel=0.01)
+    assert (found == 0).mean() == pytest.approx(np.exp(-mean), abs=0.002)
