@@ -123,6 +123,18 @@ def test_lines_of_files_loaded_once_are_not_grouped_by_line(spark, small, job):
     assert re.search(r"BroadcastHashJoin LeftAnti", text)
 
 
+@pytest.mark.parametrize("job", ["player_sums"])
+def test_lines_of_files_loaded_once_stay_in_place_whatever_the_broadcast_limit(spark, small, job):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        text = plan(ONE_LOAD[job](*_sheets_and_results(spark, small)))
+    finally:
+        spark.conf.set(limit, before)
+    assert re.search(r"BroadcastHashJoin LeftAnti", text) and re.search(r"BroadcastHashJoin LeftSemi", text)
+
+
 def test_squad_sketches_are_one_column(spark, small):
     # explain cuts off rows of more than 25 columns
     assert "more fields" not in plan(S.distinct_players_approx(*_sheets_and_results(spark, small)))
