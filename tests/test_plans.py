@@ -123,7 +123,7 @@ def test_lines_of_files_loaded_once_are_not_grouped_by_line(spark, small, job):
     assert re.search(r"BroadcastHashJoin LeftAnti", text)
 
 
-@pytest.mark.parametrize("job", ["player_sums", "influence_ranking", "appearance_averages", "sheet_quality"])
+@pytest.mark.parametrize("job", ["player_sums", "influence_ranking", "appearance_averages", "sheet_quality", "sheet_rows_slice"])
 def test_lines_of_files_loaded_once_stay_in_place_whatever_the_broadcast_limit(spark, small, job):
     limit = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(limit)
