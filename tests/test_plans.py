@@ -146,3 +146,16 @@ def test_lines_meet_their_match_once(spark, small, job):
     results = [line for line in text.splitlines() if line.startswith("ReadSchema") and "home_goals" in line]
     scans = [line for line in text.splitlines() if line.startswith("ReadSchema") and "home_team" in line]
     assert len(results) == len(scans) == 1 and results == scans
+
+
+def test_lines_meet_their_match_without_their_row_number(spark, small):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        text = plan(S.influence_ranking(*_sheets_and_results(spark, small)))
+    finally:
+        spark.conf.set(limit, before)
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(match_id", text)
+    lines = [columns for columns in moved if "player" in columns]
+    assert len(lines) == 1 and "row_no" not in lines[0]
