@@ -159,3 +159,9 @@ def test_lines_meet_their_match_without_their_row_number(spark, small):
     moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(match_id", text)
     lines = [columns for columns in moved if "player" in columns]
     assert len(lines) == 1 and "row_no" not in lines[0]
+
+
+def test_lines_of_a_squad_move_together_before_they_are_summed(spark, small):
+    text = plan(S.appearance_averages(*_sheets_and_results(spark, small)))
+    moves = re.findall(r"^Arguments: hashpartitioning\((league#.*?), \d+\)", text, re.M)
+    assert [re.sub(r"#\d+", "", keys) for keys in moves] == ["league, season, team"]
