unmatched_player_candidates: remove accents only from different names

Symptom: the search for misspelt player names spent most of its CPU on the sheet lines, not on comparing names.
Evidence: the planner added null checks on names and on names without accents. It ran them below the grouping, so a Python function read all 6.1 million lines, and the sheets were scanned twice.
Fix: nulls are left out first and the texts made from names are declared free of them, so no such check is added. Equal names are merged first, and both uses of them share one scan.
Effect: at 1 GB of input CPU 683 -> 263 s, shuffle 0.21 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.12 GB, longest task 46 -> 10 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 3698 -> 681 s, shuffle 1.09 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.71 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 273 -> 273 MB; with hot keys, at 1 GB of input CPU 796 -> 222 s, shuffle 0.21 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 51 -> 6 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -22,6 +22,16 @@ def without_accents(names: pd.Series) -> pd.Series:
     )
 
 
+def _names(table: DataFrame, column: str, name: str) -> DataFrame:
+    """The different names of a column, trimmed and in lower case, without null ones.
+
+    Nulls are left out first and the result is declared free of them. Else the
+    planner adds null checks that work every name out a second time.
+    """
+    present = table.where(F.col(column).isNotNull())
+    return present.select(F.coalesce(norm_name(column), F.lit("")).alias(name)).distinct()
+
+
 def _with_variants(names: DataFrame) -> DataFrame:
     """Adds ``plain``, the form to compare, and one row for each ``variant`` of it.
 
@@ -30,7 +40,9 @@ def _with_variants(names: DataFrame) -> DataFrame:
     always have one in common, wherever they differ.
     """
     name = names.columns[0]
-    plain = names.withColumn("plain", without_accents(F.regexp_replace(name, f"{WHITESPACE}+", " ")))
+    plain = without_accents(F.regexp_replace(name, f"{WHITESPACE}+", " "))
+    # never null, as in _names: a null check would remove the accents before equal names are merged
+    plain = names.withColumn("plain", F.coalesce(plain, F.lit("")))
     less_one = F.transform(
         F.sequence(F.lit(0), F.char_length("plain")),
         lambda i: F.xxhash64(F.concat(F.substring("plain", F.lit(1), i - 1), F.substring("plain", i + 1, F.char_length("plain")))),
@@ -45,8 +57,7 @@ def unmatched_candidates(sheets: DataFrame, profiles: DataFrame) -> DataFrame:
     most one character; ``distance`` counts that character. A player without
     any such name has one row with nulls.
     """
-    players = sheets.select(norm_name("player").alias("player")).where("player IS NOT NULL").distinct()
-    names = profiles.select(norm_name("name").alias("profile_name")).where("profile_name IS NOT NULL").distinct()
+    players, names = _names(sheets, "player", "player"), _names(profiles, "name", "profile_name")
     unmatched = players.join(names, players["player"] == names["profile_name"], "left_anti")
     left = _with_variants(unmatched).withColumnRenamed("plain", "wanted")
     near = left.join(_with_variants(names), "variant").withColumn("distance", F.levenshtein("wanted", "plain", 1))

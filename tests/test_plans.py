@@ -10,6 +10,7 @@ from scoutbook.plans import matches as M
 from scoutbook.plans import profiles as P
 from scoutbook.plans import sheets as S
 from scoutbook.plans.impact import adjusted_impacts
+from scoutbook.plans.player_names import unmatched_candidates
 from scoutbook.plans.players import on_off_results
 from scoutbook.sources.tables import read_table
 
@@ -165,3 +166,9 @@ def test_lines_of_a_squad_move_together_before_they_are_summed(spark, small):
     text = plan(S.appearance_averages(*_sheets_and_results(spark, small)))
     moves = re.findall(r"^Arguments: hashpartitioning\((league#.*?), \d+\)", text, re.M)
     assert [re.sub(r"#\d+", "", keys) for keys in moves] == ["league, season, team"]
+
+
+def test_names_are_worked_out_once_and_lose_accents_after_equal_ones_are_merged(spark, small):
+    text = plan(unmatched_candidates(read_table(spark, small, "match_sheets"), read_table(spark, small, "squad_profiles")))
+    assert len(re.findall(r"^\(\d+\) ArrowEvalPython", text, re.M)) == 2  # one for players, one for profiles
+    assert "isnotnull(lower" not in text and "isnotnull(pythonUDF" not in text
