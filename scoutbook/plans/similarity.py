similar_drivers_batch: rule cells out by the planes between them

Symptom: the batch search looked through more and more cells per driver as the table grew.
Evidence: a cell was ruled out only by its widest member. Ten times the drivers meant twice the cells per target, and 21 times the candidates.
Fix: a cell is also ruled out by the plane halfway between its pivot and the target's own, as its members lie beyond it. The search stays exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 606 s, shuffle 0.84 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.23 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 457 -> 108 MB; at 6 GB of input CPU 14015 -> 2618 s, shuffle 16.14 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.37 GB, longest task 82 -> 36 s, peak JVM execution memory of a task 495 -> 187 MB; with hot keys, at 1 GB of input CPU 950 -> 521 s, shuffle 0.86 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.23 GB, longest task 37 -> 7 s, peak JVM execution memory of a task 457 -> 108 MB.

@@ -8,7 +8,7 @@ most similar drivers exactly:
 * one target: its 12 scores are read once and every driver's similarity is a
   column expression, followed by a distributed top-k;
 * many targets: an index of cells around pivots rules out most drivers by the
-  triangle inequality. The cells left are compared in tasks of their own, which
+  least angle to any member of a cell. The cells left are compared in tasks of their own, which
   keep only the best ``k`` candidates per target, so no pair table is built.
 """
 
@@ -227,7 +227,9 @@ class Cells:
 
     ``radii`` is the widest angle between a cell's pivot and its members. By
     the triangle inequality no member of a cell is nearer to a profile than the
-    profile's angle to the pivot less the radius.
+    profile's angle to the pivot less the radius. Nor is one nearer than the
+    plane halfway between that pivot and the profile's own, as members lie
+    beyond it. The second bound stays sharp when a few far members widen a cell.
     """
 
     pivots: np.ndarray
@@ -236,7 +238,16 @@ class Cells:
 
     def least_angles(self, units: np.ndarray) -> np.ndarray:
         """For each profile and cell, an angle that no member of the cell undercuts."""
-        return _angles(units, self.pivots) - self.radii - SLACK
+        gaps = np.sqrt(np.maximum(2.0 - 2.0 * self.pivots @ self.pivots.T, 0.0))
+        gaps[gaps < 1e-3] = np.inf  # rounding could misplace the plane between pivots so close
+        least = np.empty((len(units), len(self.pivots)))
+        for i in range(0, len(units), 1_000):  # in parts, to save memory
+            cosines = units[i : i + 1_000] @ self.pivots.T
+            beyond = (cosines.max(axis=1, keepdims=True) - cosines) / gaps[cosines.argmax(axis=1)]
+            to_plane = np.arcsin(np.minimum(beyond, 0.99))  # near 1 an arcsine magnifies rounding
+            to_member = np.arccos(np.clip(cosines, -1.0, 1.0)) - self.radii
+            least[i : i + 1_000] = np.maximum(to_plane, to_member) - SLACK
+        return least
 
 
 def _angles(a: np.ndarray, b: np.ndarray) -> np.ndarray:

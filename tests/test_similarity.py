@@ -147,6 +147,38 @@ def test_index_rules_most_drivers_out(spark):
     assert compared < 0.25 * 2400 * len(units)
 
 
+def _spread_out_units(n):
+    # no groups, but some directions vary much more than others
+    units = np.random.default_rng(5).normal(size=(n, 12)) * 0.7 ** np.arange(12)
+    return units / np.linalg.norm(units, axis=1, keepdims=True)
+
+
+def _cells_of(units, pivots):
+    angles = Si._angles(units, pivots)
+    cell, radii = angles.argmin(axis=1), np.zeros(len(pivots))
+    np.maximum.at(radii, cell, angles.min(axis=1))
+    return cell, Si.Cells(pivots, radii, np.bincount(cell, minlength=len(pivots)))
+
+
+def test_no_member_of_a_cell_undercuts_its_least_angle():
+    units = _spread_out_units(3_000)
+    close = units[:20] + np.geomspace(1e-12, 1e-1, 20)[:, None] * units[20:40]  # pivots next to others
+    close = np.concatenate([close / np.linalg.norm(close, axis=1, keepdims=True), -units[:5]])
+    units = np.concatenate([units, close])
+    cell, index = _cells_of(units, np.concatenate([units[:60], close]))
+    least = index.least_angles(units)[:, cell]
+    assert (least <= Si._angles(units, units)).all()
+
+
+def test_few_cells_are_left_among_profiles_without_groups():
+    units = _spread_out_units(10_000)
+    _, index = _cells_of(units, units[:100])
+    targets = units[-200:]
+    reach = np.arccos(np.sort(targets @ units.T, axis=1)[:, -11])
+    left = (index.least_angles(targets) <= reach[:, None]).sum(axis=1).mean()
+    assert left < 25
+
+
 def test_index_of_no_profiles(spark):
     _, profiles = _made_up_profiles(spark)
     assert Si.similar_to_many(profiles.where("unit IS NULL"), profiles, 10).collect() == []
