@@ -162,6 +162,19 @@ def test_lines_meet_their_match_without_their_row_number(spark, small):
     assert len(lines) == 1 and "row_no" not in lines[0]
 
 
+def test_on_off_results_move_flags_to_the_match_not_figures(spark, small):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        text = plan(on_off_results(*_sheets_and_results(spark, small)))
+    finally:
+        spark.conf.set(limit, before)
+    moved = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(match_id", text)
+    lines = [re.sub(r"#\d+L?", "", columns) for columns in moved if "player" in columns]
+    assert lines == ["[match_id, player, at_home, took_part]"]
+
+
 def test_lines_of_a_squad_move_together_before_they_are_summed(spark, small):
     text = plan(S.appearance_averages(*_sheets_and_results(spark, small)))
     moves = re.findall(r"^Arguments: hashpartitioning\((league#.*?), \d+\)", text, re.M)

@@ -32,3 +32,29 @@ def test_candidates_for_null_and_blank_names(spark):
     nobody = sheets.where("player IS NULL")
     assert player_names.unmatched_candidates(nobody, profiles).collect() == []
     assert player_names.unmatched_candidates(sheets, profiles.where("name IS NULL")).count() == 4
+
+
+def test_on_off_results_of_odd_lines(spark):
+    # made-up matches: one has no goals yet, one a sheet for the away side only
+    results = spark.createDataFrame(
+        [(1, "L", "S", "A", "B", 2, 0), (2, "L", "S", "B", "A", 1, 1), (3, "L", "S", "A", "B", None, None)],
+        "match_id bigint, league string, season string, home_team string, away_team string, home_goals int, away_goals int",
+    ).selectExpr("*", "timestamp '2024-01-01' AS received_at")
+    lines = spark.createDataFrame(
+        [
+            (1, 0, "Ana", "90", 1), (1, 0, "Ana", "0", 2),  # loaded again: the first load counts
+            (1, 1, None, "90", 1), (1, 2, "Eva", None, 1), (1, 14, "Bo", "45", 1), (1, 15, " BO ", "n/d", 1),
+            (2, 14, "Eva", "10", 1), (3, 0, "Ana", "90", 1), (4, 0, "Ana", "90", 1),
+        ],
+        "match_id bigint, row_no int, player string, minutes_text string, load int",
+    )
+    sheets = lines.selectExpr(
+        "match_id", "string(match_id) AS sheet_file", "row_no", "player", "minutes_text", "int(null) AS passes",
+        "string(null) AS accuracy_text", "int(null) AS recoveries", "timestamp_seconds(load) AS loaded_at",
+    )
+    got = {tuple(r)[2:] for r in players.on_off_results(sheets, results).collect()}
+    assert got == {
+        ("a", "ana", 1, 1, 3.0, 1.0, 2.0, 0.0),
+        ("a", "eva", 1, 1, 1.0, 3.0, 0.0, 2.0),
+        ("b", "bo", 1, 0, 0.0, None, -2.0, None),
+    }
