similar_drivers_batch: drop candidates that cannot be among the best

Symptom: the batch search handed on ten candidates per target from every cell it looked into, however far away.
Evidence: the second search made most of the candidates, although the first had already found ten drivers nearer than nearly all of them.
Fix: the similarity of the tenth driver found first goes along to the second search. Only drivers at least as similar are handed on, and only targets with such drivers are sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 879 -> 606 s, shuffle 0.84 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.23 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 457 -> 108 MB; at 6 GB of input CPU 14015 -> 2618 s, shuffle 16.14 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.37 GB, longest task 82 -> 36 s, peak JVM execution memory of a task 495 -> 187 MB; with hot keys, at 1 GB of input CPU 950 -> 521 s, shuffle 0.86 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.23 GB, longest task 37 -> 7 s, peak JVM execution memory of a task 457 -> 108 MB.

@@ -193,7 +193,11 @@ _FOUND = "target_id bigint, driver_id bigint, similarity double"
 
 
 def _best_of_blocks(k: int):
-    """Compares a block of targets with a block of drivers; keeps the best ``k`` per target."""
+    """Compares a block of targets with a block of drivers; keeps the best ``k`` per target.
+
+    Drivers less similar than the target's ``least`` are left out, and only
+    targets with any others are sorted.
+    """
 
     def compare(targets: pd.DataFrame, drivers: pd.DataFrame) -> pd.DataFrame:
         if targets.empty or drivers.empty:
@@ -205,6 +209,9 @@ def _best_of_blocks(k: int):
         for j in range(units.shape[1]):  # a fixed order of summation, for reproducible values
             similarity += of_targets[:, j : j + 1] * units[:, j]
         similarity = np.where(wanted[:, None] == ids, -np.inf, similarity * 100.0)
+        least = targets["least"].to_numpy(float)
+        hit = (similarity >= least[:, None]).any(axis=1)
+        similarity, wanted, least = similarity[hit], wanted[hit], least[hit]
         # a stable sort leaves the smaller id first among equals
         best = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
         found = pd.DataFrame({
@@ -212,7 +219,7 @@ def _best_of_blocks(k: int):
             "driver_id": ids[best].ravel(),
             "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
         })
-        return found[found["similarity"] > -np.inf]
+        return found[(found["similarity"] > -np.inf) & (found["similarity"] >= np.repeat(least, best.shape[1]))]
 
     return compare
 
@@ -282,7 +289,8 @@ def index_profiles(profiles: DataFrame) -> tuple[DataFrame, Cells]:
     return rows.drop("angle"), Cells(pivots, radii, sizes)
 
 
-_VISITS = "target_id bigint, target_unit array<double>, cells array<int>"
+#: ``least`` is the similarity below which a driver is not among the target's best.
+_VISITS = "target_id bigint, target_unit array<double>, cells array<int>, least double"
 
 
 def nearest_cells(index: Cells, targets: DataFrame, k: int) -> DataFrame:
@@ -293,7 +301,7 @@ def nearest_cells(index: Cells, targets: DataFrame, k: int) -> DataFrame:
             if len(batch):
                 order = index.least_angles(np.stack(batch["target_unit"].to_numpy())).argsort(axis=1)
                 enough = (index.sizes[order].cumsum(axis=1) <= k).sum(axis=1) + 1
-                yield batch.assign(cells=[o[:n] for o, n in zip(order, enough)])
+                yield batch.assign(cells=[o[:n] for o, n in zip(order, enough)], least=-np.inf)
 
     return targets.mapInPandas(chosen, _VISITS)
 
@@ -305,11 +313,12 @@ def remaining_cells(index: Cells, visited: DataFrame, found: DataFrame, k: int)
     def chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                reach = np.arccos(np.clip(batch["kth"].fillna(-100.0).to_numpy(float) / 100.0, -1.0, 1.0))
+                least = batch["kth"].astype(float).fillna(-np.inf)
+                reach = np.arccos(np.clip(least.to_numpy() / 100.0, -1.0, 1.0))
                 near = index.least_angles(np.stack(batch["target_unit"].to_numpy())) <= reach[:, None]
                 near &= index.sizes > 0
                 left = [np.setdiff1d(np.flatnonzero(n), seen) for n, seen in zip(near, batch["cells"])]
-                yield batch[["target_id", "target_unit"]].assign(cells=left)
+                yield batch[["target_id", "target_unit"]].assign(cells=left, least=least)
 
     return visited.join(kth, "target_id", "left").mapInPandas(chosen, _VISITS)
 
@@ -320,7 +329,7 @@ def _search_cells(rows: DataFrame, index: Cells, visits: DataFrame, k: int, bloc
     A cell with more than ``block`` drivers, or as many visitors, is compared
     in parts, each pair of parts in a task of its own.
     """
-    visits = visits.select("target_id", "target_unit", F.explode("cells").alias("cell"))
+    visits = visits.select("target_id", "target_unit", "least", F.explode("cells").alias("cell"))
     crowds = [
         (r.cell, -(-int(index.sizes[r.cell]) // block), -(-r["count"] // block))
         for r in visits.groupBy("cell").count().collect()  # MOST_CELLS rows at most

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from scoutbook.plans import similarity as Si
@@ -179,6 +180,16 @@ def test_few_cells_are_left_among_profiles_without_groups():
     assert left < 25
 
 
+def test_later_cells_send_only_drivers_that_can_be_among_the_best():
+    targets = pd.DataFrame({"target_id": [1, 2, 3], "target_unit": [[1.0, 0.0]] * 3, "least": [-np.inf, 80.0, 100.0]})
+    units = [[1.0, 0.0], [0.8, 0.6], [0.6, 0.8], [1.0, 0.0], [0.0, 1.0]]
+    drivers = pd.DataFrame({"driver_id": [14, 13, 12, 11, 3], "unit": units})
+    found = Si._best_of_blocks(3)(targets, drivers)
+    got = {t: f["driver_id"].to_list() for t, f in found.groupby("target_id")}
+    assert got == {1: [11, 14, 13], 2: [11, 14, 13], 3: [11, 14]}  # equals of the least one stay
+    assert Si._best_of_blocks(3)(targets.assign(least=101.0), drivers).empty
+
+
 def test_index_of_no_profiles(spark):
     _, profiles = _made_up_profiles(spark)
     assert Si.similar_to_many(profiles.where("unit IS NULL"), profiles, 10).collect() == []
